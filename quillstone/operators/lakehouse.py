@@ -236,43 +236,55 @@ def compact(spark: SparkSession, src: str, dst: str, rows_per_file: int,
             cluster_by: Sequence[str] | None = None, files: int | None = None) -> str:
     """Rewrite a folder of small files into fewer large ones.
 
-    With ``cluster_by`` the rows are range-partitioned on an interleaved key of the
-    columns (a Z-order curve over their ranks) and sorted within each file, so
-    Parquet min/max statistics skip files on any of those columns.
+    With ``cluster_by`` the rows are range-partitioned on an interleaved (Z-order) key
+    of the columns and sorted within each file, so Parquet min/max statistics can skip
+    files on any of those columns.
     """
     df = spark.read.parquet(src)
-    n_rows_hint = files or max(1, spark.sparkContext.defaultParallelism)
+    n_files = files or max(1, spark.sparkContext.defaultParallelism)
     if cluster_by:
-        z = zorder_key(df, cluster_by)
-        out = (df.withColumn("_z", z).repartitionByRange(n_rows_hint, "_z")
-               .sortWithinPartitions("_z").drop("_z"))
+        keyed = with_zorder_key(df, cluster_by, "_z")
+        out = (keyed.repartitionByRange(n_files, "_z").sortWithinPartitions("_z").drop("_z"))
     else:
-        out = df.repartition(n_rows_hint)
+        out = df.repartition(n_files)
     out.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(dst)
     return dst
 
 
-def zorder_key(df: DataFrame, cols: Sequence[str], bits: int = 16) -> Column:
-    """Interleave the top bits of each column's hash-free rank proxy into one long.
+def with_zorder_key(df: DataFrame, cols: Sequence[str], name: str, bits: int = 16) -> DataFrame:
+    """Add a Z-order key: each column scaled to ``bits`` unsigned bits between its minimum
+    and maximum (strings through a 64-bit hash), the bits interleaved into one long.
 
-    Each column is mapped to an unsigned ``bits``-wide integer by scaling between its
-    minimum and maximum (strings use a stable 64-bit hash), then the bits are interleaved.
+    The scaling bounds come from one aggregate joined as a broadcast single row.
     """
+    numeric = [c for c in cols if dict(df.dtypes)[c] != "string"]
+
+    def as_double(c: str) -> Column:
+        if dict(df.dtypes)[c] in ("timestamp", "timestamp_ntz", "date"):
+            return F.unix_micros(F.col(c).cast("timestamp")).cast("double")
+        return F.col(c).cast("double")
+
+    top = float((1 << bits) - 1)
+    staged = df
+    if numeric:
+        bounds = df.agg(*[F.min(as_double(c)).alias(f"_lo_{i}") for i, c in enumerate(numeric)],
+                        *[F.max(as_double(c)).alias(f"_hi_{i}") for i, c in enumerate(numeric)])
+        staged = df.crossJoin(F.broadcast(bounds))
     parts = []
     for c in cols:
-        dtype = dict(df.dtypes)[c]
-        if dtype in ("string",):
-            v = F.pmod(F.xxhash64(c), F.lit(1 << bits))
+        if c in numeric:
+            i = numeric.index(c)
+            span = F.col(f"_hi_{i}") - F.col(f"_lo_{i}")
+            scaled = F.when(span > 0, (as_double(c) - F.col(f"_lo_{i}")) / span * top).otherwise(0.0)
+            parts.append(F.coalesce(F.floor(scaled), F.lit(0)).cast("long"))
         else:
-            v = F.col(c).cast("double") if dtype not in ("timestamp", "date") else \
-                F.unix_micros(F.col(c).cast("timestamp")).cast("double")
-            v = F.pmod(F.coalesce(v, F.lit(0.0)).cast("long"), F.lit(1 << bits))
-        parts.append(v.cast("long"))
+            parts.append(F.pmod(F.xxhash64(c), F.lit(1 << bits)).cast("long"))
     key = F.lit(0).cast("long")
     for bit in range(bits - 1, -1, -1):
         for p in parts:
-            key = F.shiftleft(key, 1) | F.shiftright(p, bit).bitwiseAND(F.lit(1))
-    return key
+            key = F.shiftleft(key, 1).bitwiseOR(F.shiftright(p, bit).bitwiseAND(F.lit(1)))
+    out = staged.withColumn(name, key)
+    return out.select(*df.columns, name)
 
 
 # ---------------------------------------------------------------- domain events

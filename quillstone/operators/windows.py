@@ -144,3 +144,30 @@ def sequence_windows(df: DataFrame, keys: Sequence[str], order_by: str, col: str
             .filter((F.size("inputs") == size) & (F.size("targets") == horizon))
             .withColumnRenamed(order_by, "target_day")
             .select(*keys, "target_day", "inputs", "targets"))
+
+
+def with_row_index(df: DataFrame, order_by: Sequence[str], name: str = "row_index",
+                   partitions: int | None = None) -> DataFrame:
+    """Dense zero-based position in a total order, without a single-partition window.
+
+    Rows are range-partitioned on the order, numbered inside each partition, and shifted
+    by the row counts of all earlier partitions (a list as long as the partition count).
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    ranged = df.repartitionByRange(n, *order_by).withColumn("_part", F.spark_partition_id())
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order_by)) - 1)
+    counts = local.groupBy("_part").agg(F.count("*").alias("_n"))
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    return (local.join(F.broadcast(offsets), "_part")
+            .withColumn(name, (F.col("_local") + F.col("_off")).cast("long"))
+            .drop("_part", "_local", "_off"))
+
+
+def slice_rows(df: DataFrame, order_by: Sequence[str], start: int, stop: int,
+               invert: bool = False) -> DataFrame:
+    """Keep (or drop) positions [start, stop) of a total order."""
+    indexed = with_row_index(df, order_by, "_pos")
+    inside = (F.col("_pos") >= start) & (F.col("_pos") < stop)
+    return indexed.filter(~inside if invert else inside).drop("_pos")

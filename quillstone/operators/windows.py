@@ -171,3 +171,28 @@ def slice_rows(df: DataFrame, order_by: Sequence[str], start: int, stop: int,
     indexed = with_row_index(df, order_by, "_pos")
     inside = (F.col("_pos") >= start) & (F.col("_pos") < stop)
     return indexed.filter(~inside if invert else inside).drop("_pos")
+
+
+def prefix_sums(df: DataFrame, keys: Sequence[str], order_col: str, values: Sequence[str],
+                descending: bool = False, partitions: int | None = None) -> DataFrame:
+    """Running sums of ``values`` per key in ``order_col`` order (rows unique on key and order).
+
+    The table is range-partitioned on (keys, order); each range is summed on its own and
+    shifted by the totals of the earlier ranges of the same key, computed on a summary with
+    one row per (range, key). No key is ever gathered into a single task.
+    """
+    keys = list(keys)
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    order = F.desc(order_col) if descending else F.asc(order_col)
+    ranged = df.repartitionByRange(n, *[F.col(k) for k in keys], order).withColumn(
+        "_part", F.spark_partition_id())
+    w = Window.partitionBy("_part", *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumns({f"cum_{v}": F.sum(v).over(w) for v in values})
+    totals = ranged.groupBy("_part", *keys).agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", *keys, *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0))
+                                              .alias(f"_o_{v}") for v in values])
+    out = local.join(offsets, ["_part", *keys])
+    for v in values:
+        out = out.withColumn(f"cum_{v}", F.col(f"cum_{v}") + F.col(f"_o_{v}"))
+    return out.drop("_part", *[f"_o_{v}" for v in values])

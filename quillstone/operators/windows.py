@@ -196,3 +196,20 @@ def prefix_sums(df: DataFrame, keys: Sequence[str], order_col: str, values: Sequ
     for v in values:
         out = out.withColumn(f"cum_{v}", F.col(f"cum_{v}") + F.col(f"_o_{v}"))
     return out.drop("_part", *[f"_o_{v}" for v in values])
+
+
+def position_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "position",
+                    partitions: int | None = None) -> DataFrame:
+    """Zero-based position of each row within its key group in ``order`` (rows ordered
+    totally by ``order``), computed over range partitions with per-key offsets."""
+    keys = list(keys)
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    ranged = df.repartitionByRange(n, *keys, *order).withColumn("_part", F.spark_partition_id())
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_part", *keys).orderBy(*order)) - 1)
+    counts = ranged.groupBy("_part", *keys).agg(F.count("*").alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", *keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return (local.join(offsets, ["_part", *keys])
+            .withColumn(name, (F.col("_local") + F.col("_off")).cast("long"))
+            .drop("_part", "_local", "_off"))

@@ -128,3 +128,9 @@ def file_inventory(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out.groupBy("dataset").agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite",
+               properties: dict | None = None) -> None:
+    """Publish a table to a database over JDBC (overwrite or append)."""
+    df.write.jdbc(url, table, mode=mode, properties=properties or {})

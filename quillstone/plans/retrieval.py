@@ -131,10 +131,11 @@ def document_classifier(spark: SparkSession, root: str, prefix_chars: int = 512)
     5); every document gets a label and the probability of good quality."""
     from pyspark.ml.feature import StandardScaler, VectorAssembler
     docs = read_table(spark, root, "documents", ["doc_id", "text"]).withColumn(
-        "opening", F.substring("text", 1, prefix_chars))
+        "opening", F.coalesce(F.substring("text", 1, prefix_chars), F.lit("")))
     docs = docs.select("doc_id", "opening", *text_shape_features(F.col("opening")))
     labels = read_table(spark, root, "labels", ["doc_id", "quality"])
-    train = docs.join(labels, "doc_id").filter(F.pmod("doc_id", F.lit(5)) != 0).withColumn(
+    train = docs.join(labels.filter(F.col("quality").isNotNull()), "doc_id").filter(
+        F.pmod("doc_id", F.lit(5)) != 0).withColumn(
         "label", F.col("quality").cast("double"))
     share = train.agg(F.avg("label")).first()[0] or 0.5
     train = train.withColumn("weight", F.when(F.col("label") == 1, 0.5 / share).otherwise(0.5 / (1 - share)))

@@ -480,5 +480,10 @@ def throttle(events: DataFrame, key: str, ts: str, tie: str, max_events: int = 1
         return pd.DataFrame({tie: pdf[tie].to_numpy(), "admitted": admitted})
 
     schema = f"{tie} {dict(events.dtypes)[tie]}, admitted boolean"
-    decided = seg.select(key, "_seg", "_t", tie).groupBy(key, "_seg").applyInPandas(simulate, schema)
-    return events.select(tie, key, ts).join(decided, tie)
+    # A segment with fewer than max_events events can never reach the limit: all admitted.
+    sized = seg.select(key, "_seg", "_t", tie).withColumn(
+        "_n", F.count("*").over(Window.partitionBy(key, "_seg")))
+    easy = sized.filter(F.col("_n") < max_events).select(tie, F.lit(True).alias("admitted"))
+    hard = (sized.filter(F.col("_n") >= max_events).drop("_n")
+            .groupBy(key, "_seg").applyInPandas(simulate, schema))
+    return events.select(tie, key, ts).join(easy.unionByName(hard), tie)

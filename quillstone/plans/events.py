@@ -201,15 +201,18 @@ s AS (SELECT e.event_id, e.user_id, e.event_ts, c.nc < 0.1 * t.total AS new_coun
 SELECT * FROM s WHERE new_country OR odd_hour OR burst"""
 
 
-APPROX_DAILY_UNIQUE_USERS_RSD = 0.02
+APPROX_SKETCH_LG_K = 12
 
 
 def approx_daily_unique_users(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct users per UTC day and event type (HyperLogLog++, 2% relative
-    standard error), cheap enough for dashboards over very large event tables."""
+    """Approximate distinct users per UTC day and event type for dashboards over very large
+    event tables: a DataSketches HLL sketch per group (about 1.6% relative standard error at
+    lgK 12, exact for small groups); sketches of days can be merged for longer periods."""
     ev = _events(spark, root).filter(F.col("user_id").isNotNull())
-    return ev.groupBy(F.to_date("event_ts").alias("event_date"), "event_type").agg(
-        F.approx_count_distinct("user_id", APPROX_DAILY_UNIQUE_USERS_RSD).alias("approx_users"))
+    sketches = ev.groupBy(F.to_date("event_ts").alias("event_date"), "event_type").agg(
+        F.hll_sketch_agg("user_id", APPROX_SKETCH_LG_K).alias("users_sketch"))
+    return sketches.select("event_date", "event_type",
+                           F.hll_sketch_estimate("users_sketch").alias("approx_users"))
 
 
 EVENT_FRESHNESS_REPORT_SQL = f"""WITH {UNIQUE_EVENTS_SQL},

@@ -141,12 +141,12 @@ def document_classifier(spark: SparkSession, root: str, prefix_chars: int = 512)
     train = train.withColumn("weight", F.when(F.col("label") == 1, 0.5 / share).otherwise(0.5 / (1 - share)))
     pipeline = Pipeline(stages=[
         RegexTokenizer(inputCol="opening", outputCol="tokens", pattern=r"(?U)\s+", toLowercase=True),
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 16),
+        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 14),
         IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2),
         VectorAssembler(inputCols=SHAPE_FEATURES, outputCol="shape_raw"),
         StandardScaler(inputCol="shape_raw", outputCol="shape", withMean=True, withStd=True),
         VectorAssembler(inputCols=["tfidf", "shape"], outputCol="features"),
-        LogisticRegression(maxIter=100, regParam=0.01, weightCol="weight")])
+        LogisticRegression(maxIter=50, regParam=0.01, weightCol="weight")])
     model = pipeline.fit(train)
     scored = model.transform(docs)
     p = vector_to_array("probability")[1]

@@ -14,6 +14,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Write the rows once to the shared checkpoint folder.
+
+    Range bounds are sampled from the data, so a plan that used a range-partitioned frame
+    twice could place a row in different partitions in its two branches; reading both
+    branches from one reliable checkpoint keeps the partition ids consistent, and it
+    survives lost executors.
+    """
+    from ..session import shared_root
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fill_date_gaps(df: DataFrame, keys: Sequence[str], date: str, start: str, end: str,
                    sums: Sequence[str], last_date_name: str | None = None,
                    zero: dict | None = None) -> DataFrame:
@@ -155,8 +168,8 @@ def with_row_index(df: DataFrame, order_by: Sequence[str], name: str = "row_inde
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     ranged = df.repartitionByRange(n, *order_by).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order_by)) - 1)
+    local = _materialize(ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order_by)) - 1))
     counts = local.groupBy("_part").agg(F.count("*").alias("_n"))
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(
         Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
@@ -187,8 +200,8 @@ def prefix_sums(df: DataFrame, keys: Sequence[str], order_col: str, values: Sequ
     ranged = df.repartitionByRange(n, *[F.col(k) for k in keys], order).withColumn(
         "_part", F.spark_partition_id())
     w = Window.partitionBy("_part", *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.withColumns({f"cum_{v}": F.sum(v).over(w) for v in values})
-    totals = ranged.groupBy("_part", *keys).agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
+    local = _materialize(ranged.withColumns({f"cum_{v}": F.sum(v).over(w) for v in values}))
+    totals = local.groupBy("_part", *keys).agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_part", *keys, *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0))
                                               .alias(f"_o_{v}") for v in values])
@@ -205,9 +218,9 @@ def position_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], na
     keys = list(keys)
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     ranged = df.repartitionByRange(n, *keys, *order).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part", *keys).orderBy(*order)) - 1)
-    counts = ranged.groupBy("_part", *keys).agg(F.count("*").alias("_n"))
+    local = _materialize(ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_part", *keys).orderBy(*order)) - 1))
+    counts = local.groupBy("_part", *keys).agg(F.count("*").alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", *keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     return (local.join(offsets, ["_part", *keys])

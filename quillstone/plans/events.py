@@ -251,3 +251,27 @@ def user_event_dedup(spark: SparkSession, root: str) -> DataFrame:
     path = write_parquet(ev.withColumn("event_date", F.to_date("event_ts")), f"{out}/events",
                          partition_by=["event_date"])
     return spark.read.parquet(path).drop("event_date")
+
+
+TIME_SPENT_INTERPOLATION_SQL = f"""WITH {UNIQUE_EVENTS_SQL},
+e AS (SELECT event_id, user_id, event_ts, time_spent,
+        row_number() OVER (PARTITION BY user_id ORDER BY event_ts, event_id) AS pos FROM ue WHERE user_id IS NOT NULL),
+n AS (SELECT *, last_value(CASE WHEN time_spent IS NOT NULL THEN pos END IGNORE NULLS) OVER w1 AS pp,
+        last_value(time_spent IGNORE NULLS) OVER w1 AS pv,
+        first_value(CASE WHEN time_spent IS NOT NULL THEN pos END IGNORE NULLS) OVER w2 AS np,
+        first_value(time_spent IGNORE NULLS) OVER w2 AS nv FROM e
+      WINDOW w1 AS (PARTITION BY user_id ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+             w2 AS (PARTITION BY user_id ORDER BY pos ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+SELECT event_id, user_id, event_ts, time_spent,
+  CASE WHEN time_spent IS NOT NULL THEN time_spent WHEN pv IS NULL THEN NULL WHEN nv IS NULL THEN pv
+       ELSE pv + (nv - pv) * (pos - pp) / (np - pp) END AS time_spent_filled
+FROM n"""
+
+
+def time_spent_interpolation(spark: SparkSession, root: str) -> DataFrame:
+    """Missing time spent filled per user by linear interpolation in event order (leading
+    gaps stay empty, trailing gaps carry the last value), for session-length features."""
+    from ..operators.cleaning import interpolate
+    ev = unique_events(spark, root).filter(F.col("user_id").isNotNull()).select(
+        "event_id", "user_id", "event_ts", "time_spent")
+    return interpolate(ev, ["user_id"], ["event_ts", "event_id"], "time_spent", "time_spent_filled")

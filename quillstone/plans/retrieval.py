@@ -151,3 +151,9 @@ def document_classifier(spark: SparkSession, root: str, prefix_chars: int = 512)
     scored = model.transform(docs)
     p = vector_to_array("probability")[1]
     return scored.select("doc_id", (p >= 0.5).cast("int").alias("predicted_quality"), p.alias("score"))
+
+
+def document_structured_chunks(spark: SparkSession, root: str, max_chars: int = 1000) -> DataFrame:
+    """Documents split on paragraph, line, sentence and word boundaries under a character
+    budget, for retrieval units that follow the text's own structure."""
+    return rt.chunk_structured(_docs(spark, root), "doc_id", "text", max_chars)

@@ -134,3 +134,11 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite",
                properties: dict | None = None) -> None:
     """Publish a table to a database over JDBC (overwrite or append)."""
     df.write.jdbc(url, table, mode=mode, properties=properties or {})
+
+
+def register_external(spark: SparkSession, name: str, path: str, partitioned: bool = False) -> DataFrame:
+    """A catalog table over an existing Parquet folder (partitions discovered when asked)."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
+    if partitioned:
+        spark.catalog.recoverPartitions(name)
+    return spark.table(name)

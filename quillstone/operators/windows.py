@@ -15,16 +15,11 @@ from pyspark.sql import functions as F
 
 
 def _materialize(df: DataFrame) -> DataFrame:
-    """Write the rows once to the shared checkpoint folder.
-
-    Range bounds are sampled from the data, so a plan that used a range-partitioned frame
+    """Range bounds are sampled from the data, so a plan that used a range-partitioned frame
     twice could place a row in different partitions in its two branches; reading both
-    branches from one reliable checkpoint keeps the partition ids consistent, and it
-    survives lost executors.
-    """
-    from ..session import shared_root
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    branches from one materialisation keeps the partition ids consistent."""
+    from ..session import materialize
+    return materialize(df)
 
 
 def fill_date_gaps(df: DataFrame, keys: Sequence[str], date: str, start: str, end: str,

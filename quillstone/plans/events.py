@@ -23,9 +23,17 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "user_events")
 
 
-def unique_events(spark: SparkSession, root: str) -> DataFrame:
-    """One row per event_id (redeliveries collapse to their first-ingested copy)."""
-    return latest_by(_events(spark, root), ["event_id"], ["ingest_ts"], earliest=True)
+def unique_events(spark: SparkSession, root: str, columns=None) -> DataFrame:
+    """One row per event_id (redeliveries collapse to their first-ingested copy).
+
+    Redelivered copies differ only in ``ingest_ts``, so the requested ``columns`` are
+    projected before the deduplicating shuffle and the scan reads nothing else.
+    """
+    events = _events(spark, root)
+    if columns is not None:
+        keep = list(dict.fromkeys(["event_id", "ingest_ts", *columns]))
+        events = events.select(*keep)
+    return latest_by(events, ["event_id"], ["ingest_ts"], earliest=True)
 
 
 # ---------------------------------------------------------------- features
@@ -42,7 +50,8 @@ GROUP BY user_id"""
 
 def user_features(spark: SparkSession, root: str, as_of: str = FEATURES_AS_OF) -> DataFrame:
     """Per-user behaviour features as of a time: the feature-store source table."""
-    return features.user_features(unique_events(spark, root), as_of)
+    cols = ["user_id", "event_ts", "event_type", "time_spent", "amount"]
+    return features.user_features(unique_events(spark, root, cols), as_of)
 
 
 FEATURE_STORE_REFRESH_SQL = f"""WITH {UNIQUE_EVENTS_SQL},
@@ -58,7 +67,8 @@ FROM f WHERE event_ts + INTERVAL 24 HOUR > TIMESTAMPTZ '2025-05-31 12:00:00+00'"
 def feature_store_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Materialise the latest feature row per user for May with a 24-hour expiry, serve every
     user at once at the serve time, and prune expired rows (report kept under the store)."""
-    rows = unique_events(spark, root).filter(F.col("user_id").isNotNull())
+    rows = unique_events(spark, root, ["user_id", "event_ts", "web_visits", "email_opens", "salary"]).filter(
+        F.col("user_id").isNotNull())
     store_root = work_dir(spark, "feature_store")
     store = features.materialize_features(
         rows, "user_id", "event_ts", ["web_visits", "email_opens", "salary"],
@@ -86,8 +96,8 @@ FROM ab_exposures x LEFT JOIN m USING (exposure_id)"""
 def point_in_time_features(spark: SparkSession, root: str) -> DataFrame:
     """Each exposure with the user's latest event features at or before it, within one day."""
     exposures = read_table(spark, root, "ab_exposures", ["exposure_id", "user_id", "exposed_at"])
-    feats = unique_events(spark, root).filter(F.col("user_id").isNotNull()).select(
-        "user_id", "event_ts", "event_id", "web_visits", "email_opens", "salary")
+    feats = unique_events(spark, root, ["user_id", "event_ts", "web_visits", "email_opens", "salary"]).filter(
+        F.col("user_id").isNotNull()).select("user_id", "event_ts", "event_id", "web_visits", "email_opens", "salary")
     return join_asof(exposures, feats, "user_id", "exposed_at", "event_ts",
                      ["web_visits", "email_opens", "salary"], tolerance_s=86400, tie="event_id")
 
@@ -130,7 +140,8 @@ FROM d GROUP BY ROLLUP (event_date)"""
 def daily_activity_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Daily actions, unique users, mean time spent and purchases, plus an all-days row
     (``event_date`` NULL) whose ``active_days`` counts the distinct active dates."""
-    ev = unique_events(spark, root).withColumn("event_date", F.to_date("event_ts"))
+    ev = unique_events(spark, root, ["user_id", "event_ts", "time_spent", "event_type"]).withColumn(
+        "event_date", F.to_date("event_ts"))
     return ev.rollup("event_date").agg(
         F.count("*").alias("actions"), F.countDistinct("user_id").alias("unique_users"),
         F.avg("time_spent").alias("avg_time_spent"),
@@ -151,7 +162,7 @@ FROM c ORDER BY mentions DESC, tag LIMIT 5"""
 def trending_tags(spark: SparkSession, root: str, as_of: str = FEATURES_AS_OF, days: int = 7,
                   k: int = 5) -> DataFrame:
     """The k most frequent property tags in the days before ``as_of`` (a top-k report)."""
-    ev = unique_events(spark, root)
+    ev = unique_events(spark, root, ["event_ts", "props"])
     end = F.lit(as_of).cast("timestamp")
     recent = ev.filter((F.col("event_ts") >= end - F.expr(f"INTERVAL {days} DAYS")) & (F.col("event_ts") < end))
     tags = F.from_json("props", "struct<tags: array<string>>")
@@ -176,13 +187,14 @@ FROM cal LEFT JOIN h USING (hour)"""
 
 def hourly_event_resample(spark: SparkSession, root: str) -> DataFrame:
     """Per hour of the activity span: events, mean and p95 time spent, empty hours included."""
-    return windows.resample_hourly(unique_events(spark, root), "event_ts", "time_spent", 0.95).select(
+    return windows.resample_hourly(unique_events(spark, root, ["event_ts", "time_spent"]), "event_ts",
+                                   "time_spent", 0.95).select(
         "hour", "events", "avg_time_spent", "p95_time_spent")
 
 
 def behavior_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Events from an unusual country or hour, or inside a five-minute burst."""
-    ev = unique_events(spark, root).filter(F.col("user_id").isNotNull())
+    ev = unique_events(spark, root, ["user_id", "event_ts", "country"]).filter(F.col("user_id").isNotNull())
     return analytics.behavior_anomalies(ev, "user_id", "event_ts", "country", "event_id")
 
 
@@ -229,7 +241,7 @@ FROM a"""
 
 def event_freshness_report(spark: SparkSession, root: str) -> DataFrame:
     """Daily arrival latency and freshness of user events against the service limits."""
-    ev = unique_events(spark, root)
+    ev = unique_events(spark, root, ["event_ts"])
     delay = (F.unix_micros("ingest_ts") - F.unix_micros("event_ts")) / 1e6
     return quality.sla_report(ev, F.to_date("event_ts"), delay, "ingest_ts")
 
@@ -243,7 +255,7 @@ FROM ue"""
 def user_event_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Deduplicate redelivered events (first-ingested copy wins) and write the clean table
     partitioned by event date; returns the written table."""
-    ev = unique_events(spark, root).select(
+    ev = unique_events(spark, root, ["user_id", "event_ts", "event_type", "amount"]).select(
         "event_id", "user_id", "event_ts", "ingest_ts", clean_text("event_type").alias("event_type"),
         "amount",
         ((F.unix_micros("ingest_ts") - F.unix_micros("event_ts")) > 3_600_000_000).alias("is_late"))
@@ -272,6 +284,6 @@ def time_spent_interpolation(spark: SparkSession, root: str) -> DataFrame:
     """Missing time spent filled per user by linear interpolation in event order (leading
     gaps stay empty, trailing gaps carry the last value), for session-length features."""
     from ..operators.cleaning import interpolate
-    ev = unique_events(spark, root).filter(F.col("user_id").isNotNull()).select(
-        "event_id", "user_id", "event_ts", "time_spent")
+    ev = unique_events(spark, root, ["user_id", "event_ts", "time_spent"]).filter(
+        F.col("user_id").isNotNull()).select("event_id", "user_id", "event_ts", "time_spent")
     return interpolate(ev, ["user_id"], ["event_ts", "event_id"], "time_spent", "time_spent_filled")

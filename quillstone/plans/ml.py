@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.rules import cluster_label
 from ..operators import ml, windows
-from ..session import shared_root, work_dir
+from ..session import materialize, shared_root, work_dir
 from ..sources.tables import read_table, write_parquet
 from .orders import ACTIVITY_END, _category_daily, _silver
 
@@ -326,8 +326,8 @@ def revenue_forecast_anomalies(spark: SparkSession, root: str, z: float = 1.96)
     Per category: a least-squares trend over the day index, weekday means of the
     detrended values, and a band of ``z`` residual deviations around trend + season.
     """
-    daily = _category_daily(_silver(spark, root)).select(
-        "category", "day", F.col("revenue").cast("double").alias("revenue"))
+    daily = materialize(_category_daily(_silver(spark, root)).select(
+        "category", "day", F.col("revenue").cast("double").alias("revenue")))
     t = F.datediff("day", F.to_date(F.lit("2025-03-01"))).cast("double")
     staged = daily.withColumn("t", t).withColumn("dow", F.dayofweek("day"))
     trend = staged.groupBy("category").agg(F.regr_slope("revenue", "t").alias("_b"),

@@ -14,7 +14,7 @@ from ..functions.parsing import clean_text, parse_order_time, to_cents
 from ..functions.rules import value_tier
 from ..operators import aggregates, lakehouse, windows
 from ..operators.cleaning import latest_by
-from ..session import work_dir
+from ..session import materialize, work_dir
 from ..sources.tables import read_table, write_parquet
 
 ACTIVITY_START = "2025-03-01"
@@ -254,8 +254,8 @@ FROM s"""
 def order_amount_profile(spark: SparkSession, root: str) -> DataFrame:
     """Summary statistics and the upper outlier fence of order amounts per category."""
     latest = latest_by(_orders(spark, root), ["order_id"], ["exported_at"])
-    rows = (latest.filter(F.col("amount").isNotNull())
-            .select(clean_text("category").alias("category"), "amount"))
+    rows = materialize(latest.filter(F.col("amount").isNotNull())
+                       .select(clean_text("category").alias("category"), "amount"))
     return aggregates.amount_profile(rows, "category", "amount")
 
 
@@ -341,7 +341,7 @@ GROUP BY 1, 2, 3"""
 
 def cohort_retention(spark: SparkSession, root: str, offsets: int = 2) -> DataFrame:
     """Active customers per first-order-month cohort in the months after, with retention."""
-    silver = _silver(spark, root).select("customer_id", "order_date")
+    silver = materialize(_silver(spark, root).select("customer_id", "order_date"))
     firsts = silver.groupBy("customer_id").agg(
         F.trunc(F.min("order_date"), "month").alias("cohort_month"))
     sizes = firsts.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
@@ -376,7 +376,7 @@ def customer_ltv(spark: SparkSession, root: str, as_of: str = "2025-06-01") -> D
     Running values are computed inside (customer, month) slices with per-month offsets,
     so a customer holding a large share of all orders never lands in a single task.
     """
-    silver = _silver(spark, root, extra=["order_time"])
+    silver = materialize(_silver(spark, root, extra=["order_time"]))
     running = windows.chunked_running(
         silver, ["customer_id"], F.trunc("order_date", "month"),
         [F.col("order_time"), F.col("order_id")], {"running_value": "amount"},

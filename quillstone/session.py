@@ -65,3 +65,15 @@ def work_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Compute a DataFrame once and keep it in the shared checkpoint folder.
+
+    Used where several branches of one job read the same derived rows (so the work behind
+    them, typically a deduplicating shuffle, runs once), and where row identities such as
+    range-partition ids or generated row ids must be the same in every branch. A reliable
+    checkpoint survives lost executors, unlike a cache.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -149,7 +149,7 @@ def lead_hyperparameter_search(spark: SparkSession, root: str, trials: int = 8)
         model = ml.build_estimator(setting).fit(tr)
         return {**setting, "auc": ml.auc(ml.with_probability(model.transform(te)))}
 
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=8) as pool:
         results = list(pool.map(run, settings))
     best = max(results, key=lambda r: (r["auc"], -r["trial"]))
     everything = train.unionByName(test)

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.parsing import clean_text, parse_order_time, to_cents
 from ..sources.tables import write_parquet
@@ -330,5 +329,3 @@ def replay_state(events: DataFrame, as_of=None) -> DataFrame:
              F.col("_last.aggregate_version").alias("version"), "balance", "event_count",
              "last_occurred_at")
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("annotations", "T")]

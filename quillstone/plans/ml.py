@@ -454,3 +454,26 @@ def order_amount_regression(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(results, "model string, nonzero_coefficients int, mae double, mse double, "
                                           "rmse double, r2 double, mape double")
 
+
+
+VARIANTS = ["tree", "svm", "naive_bayes", "mlp"]
+
+
+def lead_model_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Holdout comparison of further lead classifiers on the training split: decision tree,
+    linear SVM (scored by its margin), Gaussian naive Bayes and a small perceptron."""
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    train, test = _split(spark, root)
+    rows = []
+    for kind in VARIANTS:
+        model = ml.train_classifier(train, NUMERIC, CATEGORICAL, kind)
+        pred = model.transform(test).cache()
+        auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(pred)
+        m = pred.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+                     F.count("*").alias("rows")).first()
+        rows.append((kind, float(auc), float(m["accuracy"]), int(m["rows"])))
+        pred.unpersist()
+    train.unpersist()
+    test.unpersist()
+    table = spark.createDataFrame(rows, "model string, auc double, accuracy double, test_rows bigint")
+    return table.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("auc"), "model")))

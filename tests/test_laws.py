@@ -115,3 +115,10 @@ def test_document_classifier_beats_majority(spark, root):
     r = held.agg(F.avg((F.col("predicted_quality") == F.col("quality")).cast("double")).alias("acc"),
                  F.avg("quality").alias("share")).first()
     assert r["acc"] > max(r["share"], 1 - r["share"])
+
+
+def test_model_variants_rank_all_four(spark, root):
+    rows = ml.lead_model_variants(spark, root).collect()
+    assert {r["model"] for r in rows} == set(ml.VARIANTS)
+    assert sorted(r["rank"] for r in rows) == [1, 2, 3, 4]
+    assert all(0 <= r["auc"] <= 1 and r["test_rows"] > 0 for r in rows)

@@ -131,6 +131,7 @@ def test_bucket_quantile_interpolates_and_caps(spark):
 
 
 def test_cdc_result_does_not_depend_on_arrival_order(spark):
+    # Made-up customer change images for the test.
     img = "struct<customer_id: bigint, email: string, country: string, age: int, tier: string>"
     rows = [(1, "c", 1000, None, (7, "a@x.io", "MX", 30, "gold")),
             (2, "u", 2000, (7, "a@x.io", "MX", 30, "gold"), (7, "b@x.io", "CO", 31, "gold")),

@@ -164,7 +164,12 @@ def score_messages(valid: DataFrame, model: PipelineModel | None = None) -> Data
     """Conversion probability from a saved model, or from the stream rule preset."""
     if model is not None:
         from pyspark.ml.functions import vector_to_array
-        scored = model.transform(valid.withColumn("email_opens", F.lit(0.0)))
+        # Messages carry no email opens; categories are normalised as in training.
+        features = (valid.withColumns({"_raw_action": F.col("last_action"), "_raw_source": F.col("source")})
+                    .withColumns({"email_opens": F.lit(0.0), "last_action": clean_text("last_action"),
+                                  "source": clean_text("source")}))
+        scored = (model.transform(features)
+                  .withColumns({"last_action": F.col("_raw_action"), "source": F.col("_raw_source")}))
         p = vector_to_array("probability")[1]
         out = scored.withColumn("conversion_probability", p)
     else:

@@ -98,3 +98,11 @@ def test_beta_comparison_symmetry_and_direction():
     assert stats.prob_beta_greater(30, 10, 10, 30) > 0.99
     exact = stats.prob_beta_greater(60_001, 40_000, 59_001, 41_000)
     assert exact > 0.99
+
+
+def test_chi_square_tail_against_published_values():
+    # Critical values at 5 % for 1, 3 and 10 degrees of freedom.
+    assert abs(stats.chi2_sf(3.841, 1) - 0.05) < 2e-4
+    assert abs(stats.chi2_sf(7.815, 3) - 0.05) < 2e-4
+    assert abs(stats.chi2_sf(18.307, 10) - 0.05) < 2e-4
+    assert stats.chi2_sf(0.0, 4) == 1.0

@@ -122,3 +122,14 @@ def test_model_variants_rank_all_four(spark, root):
     assert {r["model"] for r in rows} == set(ml.VARIANTS)
     assert sorted(r["rank"] for r in rows) == [1, 2, 3, 4]
     assert all(0 <= r["auc"] <= 1 and r["test_rows"] > 0 for r in rows)
+
+
+def test_drift_report_covers_numeric_and_categorical(spark, root):
+    from quillstone.plans import predictions
+    rows = predictions.lead_drift_report(spark, root).collect()
+    assert {(r["feature"], r["test"]) for r in rows} == {
+        ("age", "ks"), ("salary", "ks"), ("web_visits", "ks"), ("email_opens", "ks"),
+        ("last_action", "chi_square"), ("source", "chi_square")}
+    assert all(0 <= r["p_value"] <= 1 for r in rows)
+    share = sum(r["drifted"] for r in rows) / len(rows)
+    assert all(r["dataset_drift"] == (share > 0.1) for r in rows)

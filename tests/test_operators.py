@@ -247,3 +247,26 @@ def test_funnel_rates_and_zero_previous(spark):
     got = {r["step"]: r for r in analytics.funnel(spark, ev, ["a", "b", "x", "c"]).collect()}
     assert got["b"]["conversion_from_prev"] == 0.5 and got["b"]["drop_off"] == 1
     assert got["c"]["conversion_from_prev"] is None and got["c"]["overall_rate"] == 0.5
+
+
+def test_medallion_rerun_replaces_the_load(spark, tmp_path):
+    from compare import data_root
+    raw = spark.read.parquet(f"{data_root('sf0.01')}/shop_orders.parquet")
+    root = str(tmp_path / "lake")
+    load_ts = F.lit("2025-06-01 02:00:00").cast("timestamp")
+    first = {tuple(r) for r in lakehouse.medallion_pipeline(spark, raw, root, load_ts).collect()}
+    second = {tuple(r) for r in lakehouse.medallion_pipeline(spark, raw, root, load_ts).collect()}
+    assert first == second
+    assert spark.read.parquet(f"{root}/bronze").count() == raw.count()
+
+
+def test_upsert_is_idempotent(spark):
+    target = spark.createDataFrame([(1, "a", "MX", 30), (2, "b", "CO", 40)], "id int, email string, country string, age int")
+    source = spark.createDataFrame([(2, "b2", "US", 41), (3, "c", "AR", 22)], "id int, email string, country string, age int")
+    once = lakehouse.upsert(target, source, ["id"], ["email", "country", "age"])
+    twice = lakehouse.upsert(once.drop("origin"), source, ["id"], ["email", "country", "age"])
+    def values(df):
+        return {tuple(r) for r in df.select("id", "email", "country", "age").collect()}
+
+    assert values(once) == values(twice)
+    assert {r["id"]: r["origin"] for r in once.collect()} == {1: "unchanged", 2: "updated", 3: "inserted"}

@@ -51,11 +51,13 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     Remaining columns break ties, so the choice is deterministic.
     """
     keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
-    order_struct = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
-    agg = F.min_by if earliest else F.max_by
-    picked = (df.groupBy(*keys)
-              .agg(agg(F.struct(*[F.col(c) for c in rest]), order_struct).alias("_row")))
+    order = list(order)
+    rest = [c for c in df.columns if c not in keys and c not in order]
+    # One struct, ordering columns first: max/min picks the newest (oldest) row and the
+    # remaining columns break ties, with a single copy of the row in the buffer.
+    row = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
+    agg = F.min if earliest else F.max
+    picked = df.groupBy(*keys).agg(agg(row).alias("_row"))
     return picked.select(*keys, "_row.*").select(*df.columns)
 
 

@@ -39,3 +39,22 @@ def test_no_cartesian_product_or_row_udf(spark, job):
     plan = plan_of(job(spark, data_root("sf0.01")))
     assert "CartesianProduct" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+SKEW_SAFE = {events.point_in_time_features: "user_id", events.behavior_anomalies: "user_id",
+             orders.customer_ltv: "customer_id"}
+
+
+@pytest.mark.parametrize("job", list(SKEW_SAFE), ids=lambda j: j.__name__)
+def test_windows_never_sort_a_hot_key_alone(spark, job):
+    """A window partitioned by the key alone is only allowed over a per-bucket summary
+    (ordered by the bucket column), never over the key's rows."""
+    import re
+    key = SKEW_SAFE[job]
+    plan = plan_of(job(spark, data_root("sf0.01")))
+    specs = re.findall(r"Window \[.*?\], \[([^\]]*)\], \[([^\]]*)\]", plan)
+    assert specs
+    for partition, order in specs:
+        cols = [c.split("#")[0].strip() for c in partition.split(",") if c.strip()]
+        if cols == [key]:
+            assert order.strip().split("#")[0] in ("_chunk", "_b", "_blk", "_part", "_day"), (partition, order)

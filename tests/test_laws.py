@@ -133,3 +133,14 @@ def test_drift_report_covers_numeric_and_categorical(spark, root):
     assert all(0 <= r["p_value"] <= 1 for r in rows)
     share = sum(r["drifted"] for r in rows) / len(rows)
     assert all(r["dataset_drift"] == (share > 0.1) for r in rows)
+
+
+def test_changed_partition_rewrite_touches_only_changed_dates(spark, root):
+    from quillstone.plans import orders
+    report = orders.changed_partition_rewrite(spark, root).toPandas()
+    assert len(report) > 0
+    unchanged = report[~report["rewritten"]]
+    assert (unchanged["old_hash"] == unchanged["new_hash"]).all()
+    changed = report[report["rewritten"]]
+    assert (changed["old_hash"].isna() | (changed["old_hash"] != changed["new_hash"])).all()
+    assert len(unchanged) > 0

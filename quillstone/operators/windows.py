@@ -221,3 +221,19 @@ def position_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], na
     return (local.join(offsets, ["_part", *keys])
             .withColumn(name, (F.col("_local") + F.col("_off")).cast("long"))
             .drop("_part", "_local", "_off"))
+
+
+def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, salt_of: str,
+                    name: str = "rank", buckets: int = 64) -> DataFrame:
+    """The first ``k`` rows per group in ``order`` (which must be a total order), ranked.
+
+    Rows are first cut to k per (group, hash bucket of ``salt_of``) and only those
+    candidates are ranked per group, so a group holding most of the rows is never sorted
+    in one task and the final window sees at most k x buckets rows per group.
+    """
+    group = list(group)
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_of)), F.lit(buckets)))
+    first = Window.partitionBy(*group, "_salt").orderBy(*order)
+    candidates = salted.withColumn("_r", F.row_number().over(first)).filter(F.col("_r") <= k).drop("_r", "_salt")
+    final = Window.partitionBy(*group).orderBy(*order)
+    return candidates.withColumn(name, F.row_number().over(final)).filter(F.col(name) <= k)

@@ -443,11 +443,11 @@ def throttle(events: DataFrame, key: str, ts: str, tie: str, max_events: int = 1
     The decision depends on earlier admissions, so it is simulated in order, but only
     within independent segments: after a gap of at least ``seconds`` no admitted event
     can fall in the span, so each (key, segment) is its own group. Segment starts come
-    from a per-day window with the previous active day's last time carried over, which
-    keeps hot keys spread over their days.
+    from a per-(key, hour) window with the previous active hour's last time carried over,
+    which keeps hot keys spread over their hours.
     """
     micros = F.unix_micros(F.col(ts))
-    staged = events.select(key, ts, tie, micros.alias("_t"), F.to_date(ts).alias("_day"))
+    staged = events.select(key, ts, tie, micros.alias("_t"), F.date_trunc("hour", ts).alias("_day"))
     w_day = Window.partitionBy(key, "_day").orderBy("_t", tie)
     last_of_day = staged.groupBy(key, "_day").agg(F.max("_t").alias("_last"))
     carried = last_of_day.withColumn("_prev_day_last", F.lag("_last").over(Window.partitionBy(key).orderBy("_day")))

@@ -29,14 +29,15 @@ ITEMS = 250_000
 #: Tasks of one round whose open sequences meet in one task of the next.
 FAN_IN = 16
 WORD_END = "</w>"
+CLOSING = b".,;:!?"
 
 
 class WordTokenizer:
     """Ids of whole texts from a tokenizer that never joins across white space.
 
-    Texts repeat words, so each distinct word is encoded once. New words that consist of
-    letters go through the tokenizer together, as one text; each of them ends with the only
-    token that carries the end-of-word mark.
+    The tokenizer lower-cases texts and separates letters from other signs. So each distinct
+    word is encoded once, without its case and closing punctuation. New words go through the
+    tokenizer together, as one text; each ends with its only token that has the end-of-word mark.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -49,23 +50,40 @@ class WordTokenizer:
         self.known = Memory(REMEMBERED)
 
     def _learn(self, words: set[bytes]) -> None:
-        known, plain = self.known, []
+        known, split, fresh = self.known, {}, set()
         for word in words:
             if (found := known.older.get(word)) is not None:
                 known[word] = found
-            elif word.decode().lower().isalpha():
-                plain.append(word)
-            else:
-                known[word] = np.array(self.library.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-        if plain:
-            ids = np.array(self.library.encode(b" ".join(plain).decode(), add_special_tokens=False).ids, "<u4")
-            ends = np.flatnonzero(self.is_end[ids]) + 1
-            if len(ends) != len(plain):
+                continue
+            core = word.rstrip(CLOSING)
+            lower = core.decode().lower()
+            # Final sigma is the one letter that Python lower-cases by its place in the word.
+            if not lower.isalpha() or "σ" in lower or "ς" in lower:
+                known[word] = self._ids(word)
+                continue
+            mark, core = word[len(core):], lower.encode()
+            split[word] = core, mark
+            if mark not in known:
+                known[mark] = self._ids(mark)
+            if core not in known:
+                if (found := known.older.get(core)) is not None:
+                    known[core] = found
+                else:
+                    fresh.add(core)
+        if fresh:
+            fresh = list(fresh)
+            packed, start = self._ids(b" ".join(fresh)), 0
+            ends = np.flatnonzero(self.is_end[np.frombuffer(packed, "<u4")]) + 1
+            if len(ends) != len(fresh):
                 raise ValueError("the tokenizer doesn't mark the end of each word")
-            packed, start = ids.tobytes(), 0
-            for word, end in zip(plain, (4 * ends).tolist()):
-                known[word] = packed[start:end]
+            for core, end in zip(fresh, (4 * ends).tolist()):
+                known[core] = packed[start:end]
                 start = end
+        for word, (core, mark) in split.items():
+            known[word] = known[core] + known[mark]
+
+    def _ids(self, text: bytes) -> bytes:
+        return np.array(self.library.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text and the end id, as little-endian unsigned 32-bit integers."""

@@ -10,7 +10,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -59,21 +59,21 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of ``job`` under the shared root; never reused."""
-    root = shared_root(spark)
-    path = f"{root}/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """A new folder name for one run of ``job`` under the shared root; Spark makes the folder."""
+    return f"{shared_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df):
-    """Compute a DataFrame once and keep it in the shared checkpoint folder.
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a DataFrame once, as Parquet in the shared folder, and read it back.
 
     Used where several branches of one job read the same derived rows (so the work behind
-    them, typically a deduplicating shuffle, runs once), and where row identities such as
-    range-partition ids or generated row ids must be the same in every branch. A reliable
-    checkpoint survives lost executors, unlike a cache.
+    them runs once), and where row identities such as range-partition ids or generated row
+    ids must be the same in every branch. The files survive lost executors, unlike a cache,
+    and later steps read only the columns they need. The folder goes when the application ends.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_dir(spark, "step")
+    df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)

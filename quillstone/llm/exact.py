@@ -33,7 +33,8 @@ def frequent_digests(digests: DataFrame) -> DataFrame:
     """Digests that may belong to many rows: every one above 4 / COUNTERS of the rows is there."""
     parts = digests.groupBy((F.spark_partition_id() / FAN_IN).cast("int").alias("part")).agg(
         F.expr(f"approx_top_k_accumulate(hex(digest), {COUNTERS})").alias("summary"))
-    merged = parts.agg(F.expr(f"approx_top_k_combine(summary, {COUNTERS})").alias("summary"))
+    # Grouped by a constant, as tasks without rows would otherwise hand over empty summaries.
+    merged = parts.groupBy(F.lit(0)).agg(F.expr(f"approx_top_k_combine(summary, {COUNTERS})").alias("summary"))
     return merged.select(F.explode(F.expr(
         f"approx_top_k_estimate(summary, {COUNTERS // 4})")).alias("top")).select(F.unhex("top.item").alias("item"))
 
@@ -47,8 +48,9 @@ def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     """
     rows = materialize(docs.select(F.col(f"`{doc_id}`").alias("doc_id"),
                                    F.unhex(digest(text_of(text))).alias("digest")))
-    winners = (rows.join(F.broadcast(frequent_digests(rows)), F.col("digest") == F.col("item"), "left_semi")
-               .groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")))
+    winners = materialize(
+        rows.join(F.broadcast(frequent_digests(rows)), F.col("digest") == F.col("item"), "left_semi")
+        .groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")))
     marked = rows.join(F.broadcast(winners), "digest", "left")
     popular = marked.filter(F.col("group_size").isNotNull())
     rest = marked.filter(F.col("group_size").isNull()).select("doc_id", "digest")

@@ -34,28 +34,32 @@ def frequent_digests(digests: DataFrame) -> DataFrame:
     parts = digests.groupBy((F.spark_partition_id() / FAN_IN).cast("int").alias("part")).agg(
         F.expr(f"approx_top_k_accumulate(hex(digest), {COUNTERS})").alias("summary"))
     # Grouped by a constant, as tasks without rows would otherwise hand over empty summaries.
-    merged = parts.groupBy(F.lit(0)).agg(F.expr(f"approx_top_k_combine(summary, {COUNTERS})").alias("summary"))
+    merged = parts.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(summary, {COUNTERS})").alias("summary"))
     return merged.select(F.explode(F.expr(
         f"approx_top_k_estimate(summary, {COUNTERS // 4})")).alias("top")).select(F.unhex("top.item").alias("item"))
 
 
-def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: doc_id, keep_id, group_size, kept, text_sha256.
+def _groups(rows: DataFrame) -> DataFrame:
+    """The row that stays, its id and the size of each digest's group."""
+    return rows.groupBy("digest").agg(
+        F.min("doc_id").alias("keep_id"), F.coalesce(F.min_by("row", "doc_id"), F.min("row")).alias("keep_row"),
+        F.count("*").alias("group_size"))
 
-    Of equal texts the row with the smallest id stays. Null text counts as empty, and empty
-    texts equal each other. A null id never wins over another id. If an id is repeated within
-    a group, each of its rows counts towards ``group_size`` and carries the same verdict.
+
+def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", row: str | None = None) -> DataFrame:
+    """One row per document: row, doc_id, keep_id, group_size, kept, text_sha256.
+
+    Of equal texts one row stays, that with the smallest id. Null text counts as empty, and
+    empty texts equal each other. A null id only stays where the group has no other. ``row``
+    names a column that tells rows apart, for callers that want to find them again.
     """
-    rows = materialize(docs.select(F.col(f"`{doc_id}`").alias("doc_id"),
-                                   F.unhex(digest(text_of(text))).alias("digest")))
-    winners = materialize(
-        rows.join(F.broadcast(frequent_digests(rows)), F.col("digest") == F.col("item"), "left_semi")
-        .groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")))
+    rows = materialize(docs.select(
+        (F.col(f"`{row}`") if row else F.monotonically_increasing_id()).alias("row"),
+        F.col(f"`{doc_id}`").alias("doc_id"), F.unhex(digest(text_of(text))).alias("digest")))
+    winners = materialize(_groups(
+        rows.join(F.broadcast(frequent_digests(rows)), F.col("digest") == F.col("item"), "left_semi")))
     marked = rows.join(F.broadcast(winners), "digest", "left")
-    popular = marked.filter(F.col("group_size").isNotNull())
-    rest = marked.filter(F.col("group_size").isNull()).select("doc_id", "digest")
-    groups = rest.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return popular.select("digest", "doc_id", "keep_id", "group_size").unionByName(
-        rest.join(groups, "digest")).select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-        F.lower(F.hex("digest")).alias("text_sha256"))
+    rest = marked.filter(F.col("group_size").isNull()).select("digest", "row", "doc_id")
+    found = marked.filter(F.col("group_size").isNotNull()).unionByName(rest.join(_groups(rest), "digest"))
+    return found.select("row", "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"),
+                        F.lower(F.hex("digest")).alias("text_sha256"))

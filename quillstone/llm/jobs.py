@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from . import chat, exact, language, licenses, packing, pieces, quality
+from . import chat, exact, language, licenses, ngrams, packing, pieces, quality, toxicity
 from .columns import fold_of, text_of
 
 SEQUENCE_TOKENS = 4096
@@ -18,14 +18,15 @@ def _documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
-def _tokenizer_file(name: str, folder: str | None) -> bytes:
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """A tokenizer's file from ``folder``, by default the one that TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Which copy of each document text stays."""
-    return exact.duplicate_groups(_documents(spark, root))
+    return exact.duplicate_groups(_documents(spark, root)).drop("row")
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """Every document, tokenised and placed in sequences of 4096 tokens."""
-    definition = _tokenizer_file("word_bpe_49k.json", tokenizers).decode()
+    definition = tokenizer_file("word_bpe_49k.json", tokenizers).decode()
     return packing.pack(packing.cut(_documents(spark, root), definition, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
 
 
@@ -69,10 +70,23 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """Every document encoded to merge-model pieces and decoded again, as counts and digests."""
-    coded = pieces.round_trip(_tokenizer_file("piece_bpe_32k.model", tokenizers), text_of("text"))
+    coded = pieces.round_trip(tokenizer_file("piece_bpe_32k.model", tokenizers), text_of("text"))
     return _documents(spark, root).select("doc_id", coded.alias("coded")).select(
         "doc_id", (F.length("coded.ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("coded.ids", 256).alias("ids_sha256"), F.sha2(F.col("coded.decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
-document_toxicity = repeated_lines = near_duplicates = None
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """A toxicity score for every document; a fifth of them is kept out of training."""
+    docs, labels = _documents(spark, root), spark.read.parquet(f"{root}/labels.parquet")
+    score = toxicity.scorer(toxicity.fit(docs, labels.filter(fold_of("doc_id", 5) != 0)))
+    return docs.select("doc_id", (fold_of("doc_id", 5) == 0).alias("held_out"), score(F.col("text")).alias("found")).select(
+        "doc_id", "held_out", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"), "found.evidence")
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies of every document: word trigrams, Jaccard index 0.9 or more."""
+    return ngrams.link_documents(_documents(spark, root)).drop("row")
+
+
+repeated_lines = None

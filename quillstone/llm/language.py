@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .columns import free_name
+from .columns import draw, free_name
 
 UNKNOWN = "und"
 BUCKETS = 1 << 15
@@ -130,22 +130,6 @@ def train(texts: list[str], labels: list[str], passes: int = 4, rate: float = 0.
     return Model(languages, (table * scale).astype(np.float32), least)
 
 
-def sample_texts(docs: DataFrame, text: str, label: str, per_label: int) -> tuple[list[str], list[str]]:
-    """About ``per_label`` texts of each label, or all where there are fewer.
-
-    Rows are drawn by the hash of their text, so every run and every partitioning draws the
-    same ones, and copies of a text count as one draw.
-    """
-    rows = docs.select(F.col(f"`{text}`").alias("text"), F.col(f"`{label}`").alias("label")).dropna()
-    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    if not sizes:
-        return [], []
-    share = F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, per_label / n))))
-    drawn = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < 1_000_003 * share[F.col("label")])
-    found = drawn.toArrow()
-    return found["text"].to_pylist(), found["label"].to_pylist()
-
-
 def predictor(model: Model) -> Callable[[Column], Column]:
     """A column function: text to a struct of lang_pred, score and rejected."""
     kind = T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
@@ -171,15 +155,18 @@ def predictor(model: Model) -> Callable[[Column], Column]:
     return predict
 
 
-def fit(docs: DataFrame, text: str = "text", label: str = "lang", per_label: int = 1500) -> Model:
+def fit(docs: DataFrame, text: str = "text", label: str = "lang", doc_id: str = "doc_id",
+        per_label: int = 1500) -> Model:
     """Train on about ``per_label`` documents of each language; rows without text or label are left out.
 
     Without a single labelled row the model knows no language and predicts ``und`` throughout.
     """
-    texts, labels = sample_texts(docs, text, label, per_label)
-    if not texts:
+    rows = docs.select(F.col(f"`{doc_id}`").alias("id"), F.col(f"`{text}`").alias("text"),
+                       F.col(f"`{label}`").cast("string").alias("label")).dropna(subset=["text", "label"])
+    found = draw(rows, "label", ["id", "text"], per_label)[0].toArrow()
+    if not len(found):
         return Model([], np.zeros((BUCKETS, 1), np.float32), 0.0)
-    return train(texts, labels)
+    return train(found["text"].to_pylist(), found["label"].to_pylist())
 
 
 def keep_identified(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:

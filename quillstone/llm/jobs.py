@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from . import chat, exact, language, licenses, ngrams, packing, pieces, quality, toxicity
+from . import chat, exact, language, licenses, lines, ngrams, packing, pieces, quality, toxicity
 from .columns import fold_of, text_of
 
 SEQUENCE_TOKENS = 4096
@@ -89,4 +89,7 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return ngrams.link_documents(_documents(spark, root)).drop("row")
 
 
-repeated_lines = None
+def without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one."""
+    docs = _documents(spark, root)
+    return lines.drop_lines(docs, lines.repeated_lines(docs))

@@ -226,7 +226,9 @@ def link_documents(docs: DataFrame, join: Join = Join(), doc_id: str = "doc_id",
     nodes = materialize(nodes.select(F.col("row").alias("node"), "point", "cells"))
 
     named = nodes.select("node", F.explode("cells").alias("cell"))
-    shared = named.groupBy("cell").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first < last")
+    # Stored, so that the join below isn't bound to the aggregate's partitions and can split a hot cell.
+    shared = materialize(named.groupBy("cell").agg(F.min("node").alias("first"), F.max("node").alias("last"))
+                         .filter("first < last"))
     members = materialize(named.join(shared, "cell").select("cell", "node", "first"))
     points = nodes.select("node", "point")
     pairs = (members.filter("node > first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
@@ -249,8 +251,8 @@ def link_documents(docs: DataFrame, join: Join = Join(), doc_id: str = "doc_id",
 
     whole = owners.join(labels, "node", "left").select(
         "row", "id", "size", F.when(F.col("size") > 0, F.coalesce("label", "node")).otherwise(F.col("row")).alias("label"))
-    least = whole.groupBy("label").agg(
-        F.min("id").alias("component_id"), F.coalesce(F.min_by("row", "id"), F.min("row")).alias("keep_row"))
+    least = materialize(whole.groupBy("label").agg(
+        F.min("id").alias("component_id"), F.coalesce(F.min_by("row", "id"), F.min("row")).alias("keep_row")))
     return whole.join(least, "label").select(
         "row", F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), "component_id",
         (F.col("row") == F.col("keep_row")).alias("kept"))

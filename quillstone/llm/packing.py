@@ -9,7 +9,7 @@ round takes a lower share for "nearly full", so what travels on keeps shrinking.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import filterfalse
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from ..session import materialize
 from .columns import text_of
@@ -28,70 +29,47 @@ REMEMBERED = 400_000
 ITEMS = 250_000
 #: Tasks of one round whose open sequences meet in one task of the next.
 FAN_IN = 16
-WORD_END = "</w>"
-CLOSING = b".,;:!?"
+CLOSING = ".,;:!?"
 
 
 class WordTokenizer:
-    """Ids of whole texts from a tokenizer that never joins across white space.
+    """Ids of whole texts from a byte-level tokenizer that splits at white space.
 
-    The tokenizer lower-cases texts and separates letters from other signs. So each distinct
-    word is encoded once, without its case and closing punctuation. New words go through the
-    tokenizer together, as one text; each ends with its only token that has the end-of-word mark.
+    Such a tokenizer lower-cases texts and separates letters from other signs. So each distinct
+    word is encoded once, and words of letters go straight to the merge model.
     """
 
+    PROBE = "Übung ΑΒΓ, été. it's naïve?! x1"
+
     def __init__(self, definition: str, end_id: int):
         self.library = Tokenizer.from_str(definition)
         self.library.encode_special_tokens = True
-        ids = np.array([i for token, i in self.library.get_vocab().items() if token.endswith(WORD_END)])
-        self.is_end = np.zeros(self.library.get_vocab_size(), bool)
-        self.is_end[ids] = True
+        self.model = self.library.model
+        self.byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
         self.end = np.array([end_id], "<u4").tobytes()
-        self.known = Memory(REMEMBERED)
-
-    def _learn(self, words: set[bytes]) -> None:
-        known, split, fresh = self.known, {}, set()
-        for word in words:
-            if (found := known.older.get(word)) is not None:
-                known[word] = found
-                continue
-            core = word.rstrip(CLOSING)
-            lower = core.decode().lower()
-            # Final sigma is the one letter that Python lower-cases by its place in the word.
-            if not lower.isalpha() or "σ" in lower or "ς" in lower:
-                known[word] = self._ids(word)
-                continue
-            mark, core = word[len(core):], lower.encode()
-            split[word] = core, mark
-            if mark not in known:
-                known[mark] = self._ids(mark)
-            if core not in known:
-                if (found := known.older.get(core)) is not None:
-                    known[core] = found
-                else:
-                    fresh.add(core)
-        if fresh:
-            fresh = list(fresh)
-            packed, start = self._ids(b" ".join(fresh)), 0
-            ends = np.flatnonzero(self.is_end[np.frombuffer(packed, "<u4")]) + 1
-            if len(ends) != len(fresh):
-                raise ValueError("the tokenizer doesn't mark the end of each word")
-            for core, end in zip(fresh, (4 * ends).tolist()):
-                known[core] = packed[start:end]
-                start = end
-        for word, (core, mark) in split.items():
-            known[word] = known[core] + known[mark]
-
-    def _ids(self, text: bytes) -> bytes:
-        return np.array(self.library.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        self.known = Memory(REMEMBERED, self._word)
+        if self.encode(self.PROBE.encode()) != self._ids(self.PROBE) + self.end:
+            raise ValueError("this tokenizer doesn't encode words on their own")
+
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _word(self, word: bytes) -> bytes:
+        text = word.decode()
+        core = text.rstrip(CLOSING)
+        lower = core.lower()
+        # Final sigma is the one letter that Python lower-cases by its place in the word.
+        if not lower.isalpha() or "σ" in lower or "ς" in lower:
+            return self._ids(text)
+        if not lower.isascii():
+            lower = self.byte_level.pre_tokenize_str(normalize("NFC", lower))[0][0]
+        ids = np.array([token.id for token in self.model.tokenize(lower)], "<u4").tobytes()
+        return ids + self.known[text[len(core):].encode()] if len(core) < len(text) else ids
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text and the end id, as little-endian unsigned 32-bit integers."""
         self.known.age()
-        words = text.split()
-        if new := set(filterfalse(self.known.__contains__, set(words))):
-            self._learn(new)
-        return b"".join([*map(self.known.__getitem__, words), self.end])
+        return b"".join([*map(self.known.__getitem__, text.split()), self.end])
 
 
 def token_ids(definition: str, text: Column, end_id: int = 1) -> Column:

@@ -23,5 +23,6 @@ class Memory(dict):
     def age(self) -> None:
         """Call between uses; the only place where keys are forgotten."""
         if len(self) > self.size:
+            self.older.clear()  # first, so that three generations never exist at once
             self.older = dict(self)
             self.clear()

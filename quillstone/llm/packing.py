@@ -24,7 +24,7 @@ from .columns import text_of
 from .memory import Memory
 
 #: Words a task remembers per generation; bounds its memory, not what it encodes.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 #: Items packed together at most. Only their lengths are held.
 ITEMS = 250_000
 #: Tasks of one round whose open sequences meet in one task of the next.

@@ -40,8 +40,8 @@ NOTICES = ("Licensed under {}", "Licensed under the {}", "SPDX-License-Identifie
 
 #: Applied in this order to each lower-cased line: what is replaced, and by what.
 CANONICAL = (
-    (r"^[^\p{L}]*(?:copyright\b|\(c\)|©).*$", ""),
-    (r"\blicen[cs]", "licens"),
+    (r"^[^\p{L}]*(?:copyright\s*(?:\(c\)|©|\d{4})|\(c\)|©).*$", ""),
+    (r"licen[cs]", "licens"),
     (r"\b(?:this (?:work|software|project|file|text|document|program) (?:is|was) )?"
      r"(?:released|distributed|published|available|licensed) under\b", "licensed under"),
     (r"https?://(?:www\.)?", ""),

@@ -13,6 +13,8 @@ still there go on to the others.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,10 +75,13 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _possible(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Pairs that share a prefix word at places, and have lengths, that allow a match."""
-    left = later.select("word", F.col("node").alias("later"), F.col("size").alias("n"), F.col("pos").alias("i"))
-    right = earlier.select("word", F.col("node").alias("earlier"), F.col("size").alias("m"), F.col("pos").alias("j"))
+    # Sizes that may match differ by one class at most, as a class spans more than 100 / PERCENT.
+    kind = F.floor(F.log(F.col("size")) / math.log(101 / PERCENT))
+    later = later.withColumn("kind", F.explode(F.sequence(kind - 1, kind + 1)))
+    left = later.select("word", "kind", F.col("node").alias("later"), F.col("size").alias("n"), F.col("pos").alias("i"))
+    right = earlier.select("word", kind.alias("kind"), F.col("node").alias("earlier"), F.col("size").alias("m"), F.col("pos").alias("j"))
     most = F.least("i", "j") + 1 + F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j")) - 1
-    return left.join(right, "word").filter(
+    return left.join(right, ["word", "kind"]).filter(
         (F.col("earlier") < F.col("later")) & (100 * F.least("n", "m") >= PERCENT * F.greatest("n", "m"))
         & ((100 + PERCENT) * most >= _least_shared(F.col("n") + F.col("m")))).select("later", "earlier").distinct()
 

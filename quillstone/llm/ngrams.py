@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from ..session import materialize
 from .graph import components
 
-GROUPS = 64
+GROUPS = 256
 #: Documents are compared within classes of size; each class reaches up to this many times its start.
 CLASS = 1.5
 FANOUT = 16
@@ -142,10 +142,10 @@ def tree_pairs(points: np.ndarray, labels: np.ndarray, join: Join) -> tuple[np.n
         query, node = asked, np.zeros(len(asked), int)
         for level in range(len(most) - 1, -1, -1):
             keep = np.zeros(len(query), bool)
-            for low in range(0, len(query), 65536):
-                q, m = query[low:low + 65536], node[low:low + 65536]
+            for low in range(0, len(query), 8192):
+                q, m = query[low:low + 8192], node[low:low + 8192]
                 shared = np.minimum(most[0][q], most[level][m]).sum(axis=1)
-                keep[low:low + 65536] = (100 + join.percent) * shared >= join.percent * (least[0][q] + least[level][m])
+                keep[low:low + 8192] = (100 + join.percent) * shared >= join.percent * (least[0][q] + least[level][m])
             query, node = query[keep], node[keep]
             if level:
                 width = np.minimum(FANOUT, len(most[level - 1]) - node * FANOUT)
@@ -223,26 +223,25 @@ def link_documents(docs: DataFrame, join: Join = Join(), doc_id: str = "doc_id",
     firsts = signed.groupBy("set_id").agg(F.min("row").alias("node"))
     owners = materialize(signed.select("row", "id", "check", "size", "set_id").join(firsts, "set_id").drop("set_id"))
     nodes = signed.join(owners.filter((F.col("row") == F.col("node")) & (F.col("size") > 0)).select("row"), "row", "left_semi")
-    nodes = materialize(nodes.select(F.col("row").alias("node"), "point", "cells"))
+    nodes = materialize(nodes.select(F.col("row").alias("node"), "size", "point", "cells"))
 
     named = nodes.select("node", F.explode("cells").alias("cell"))
     # Stored, so that the join below isn't bound to the aggregate's partitions and can split a hot cell.
     shared = materialize(named.groupBy("cell").agg(F.min("node").alias("first"), F.max("node").alias("last"))
                          .filter("first < last"))
     members = materialize(named.join(shared, "cell").select("cell", "node", "first"))
-    points = nodes.select("node", "point")
     pairs = (members.filter("node > first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
-             .join(points.withColumnsRenamed({"node": "a", "point": "p"}), "a")
-             .join(points.withColumnsRenamed({"node": "b", "point": "q"}), "b"))
-    total = lambda values: F.aggregate(values, F.lit(0), lambda s, x: s + x)
-    allowed = (100 + join.percent) * total(F.zip_with("p", "q", lambda a, b: F.least(a, b))) >= join.percent * (total("p") + total("q"))
+             .join(nodes.select(F.col("node").alias("a"), F.col("size").alias("n"), F.col("point").alias("p")), "a")
+             .join(nodes.select(F.col("node").alias("b"), F.col("size").alias("m"), F.col("point").alias("q")), "b"))
+    most = F.aggregate(F.zip_with("p", "q", lambda a, b: F.least(a, b)), F.lit(0), lambda total, x: total + x)
+    allowed = (100 + join.percent) * most >= join.percent * (F.col("n") + F.col("m"))
     pairs = materialize(pairs.filter(allowed).select("a", "b"))
     links = materialize(_verified(pairs, _sets(docs, owners, pairs, join), join))
     labels = components(links)
 
     labelled = members.select("cell", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     mixed = labelled.groupBy("cell").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
-    open_cells = labelled.join(mixed.select("cell"), "cell").join(points, "node")
+    open_cells = labelled.join(mixed.select("cell"), "cell").join(nodes.select("node", "point"), "node")
     more = materialize(_search(open_cells.select("cell", "node", "label", "point"), join).join(pairs, ["a", "b"], "left_anti"))
     if not more.isEmpty():
         found = materialize(_verified(more, _sets(docs, owners, more, join), join))

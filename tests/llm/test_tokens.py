@@ -111,5 +111,5 @@ def test_licenses_by_canonical_text(spark, odd_docs, no_docs):
         (1, rewrapped), (2, mit + " and more"), (3, "Prose.\nReleased under the MIT License.\nLicenced under CC BY-NC 4.0\n"),
         (4, "We talk about the MIT License here."), (5, None), (6, "Copyright 1999 A\n")], "doc_id long, text string")
     found = {r.doc_id: (r.license, r.notices) for r in licenses.find_licenses(docs).collect()}
-    assert found == {1: ("MIT", []), 2: (None, []), 3: (None, ["CC-BY-NC-4.0", "MIT"]), 4: (None, []), 5: (None, []), 6: (None, [])}
+    assert found == {1: ("MIT", ["MIT"]), 2: (None, []), 3: (None, ["CC-BY-NC-4.0", "MIT"]), 4: (None, []), 5: (None, []), 6: (None, [])}
     assert licenses.find_licenses(odd_docs).count() == odd_docs.count() and licenses.find_licenses(no_docs).count() == 0

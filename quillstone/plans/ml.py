@@ -468,7 +468,7 @@ def lead_model_variants(spark: SparkSession, root: str) -> DataFrame:
     for kind in VARIANTS:
         model = ml.train_classifier(train, NUMERIC, CATEGORICAL, kind)
         pred = model.transform(test).cache()
-        auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(pred)
+        auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", numBins=0).evaluate(pred)
         m = pred.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
                      F.count("*").alias("rows")).first()
         rows.append((kind, float(auc), float(m["accuracy"]), int(m["rows"])))

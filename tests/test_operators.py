@@ -270,3 +270,24 @@ def test_upsert_is_idempotent(spark):
 
     assert values(once) == values(twice)
     assert {r["id"]: r["origin"] for r in once.collect()} == {1: "unchanged", 2: "updated", 3: "inserted"}
+
+
+def test_hierarchy_has_no_depth_limit(spark):
+    from quillstone.operators import analytics
+    chain = spark.range(1, 201).selectExpr("id", "nullif(id - 1, 0) AS boss", "string(id) AS name")
+    rows = analytics.hierarchy(chain, "id", "boss", "name").collect()
+    assert sorted(r["level"] for r in rows) == list(range(1, 201))
+    with pytest.raises(ValueError):
+        analytics.hierarchy(spark.createDataFrame([(1, 2, "a"), (2, 1, "b")], "id long, boss long, name string"),
+                            "id", "boss", "name")
+
+
+def test_beta_comparison_agrees_with_the_exact_sum():
+    import math
+
+    from quillstone.functions import stats
+    beta = lambda a, b: math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
+    for a_b, b_b, a_a, b_a in ((5, 9, 7, 8), (120, 900, 100, 950), (3_000, 60_000, 2_900, 60_100)):
+        exact = sum(math.exp(beta(a_a + i, b_a + b_b) - math.log(b_b + i) - beta(1 + i, b_b) - beta(a_a, b_a))
+                    for i in range(a_b))
+        assert abs(stats.prob_beta_greater(a_b, b_b, a_a, b_a) - exact) < 1e-6

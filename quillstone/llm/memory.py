@@ -20,6 +20,11 @@ class Memory(dict):
         self[key] = value
         return value
 
+    def forget(self) -> None:
+        """Free everything at once. The owner's method in ``compute`` would keep it until a collection."""
+        self.older.clear()
+        self.clear()
+
     def age(self) -> None:
         """Call between uses; the only place where keys are forgotten."""
         if len(self) > self.size:

@@ -77,8 +77,11 @@ def token_ids(definition: str, text: Column, end_id: int = 1) -> Column:
     @F.arrow_udf(T.BinaryType())
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = WordTokenizer(definition, end_id)
-        for texts in batches:
-            yield pa.array((tokenizer.encode(t.as_py() or b"") for t in texts.cast(pa.binary())), pa.binary())
+        try:
+            for texts in batches:
+                yield pa.array((tokenizer.encode(t.as_py() or b"") for t in texts.cast(pa.binary())), pa.binary())
+        finally:
+            tokenizer.known.forget()
 
     return encoded(text)
 

@@ -108,9 +108,13 @@ def round_trip(proto: bytes, text: Column) -> Column:
     @F.arrow_udf(CODED)
     def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(proto)
-        for texts in batches:
-            ids = [encoder.encode(t or "") for t in texts.to_pylist()]
-            yield pa.StructArray.from_arrays(
-                [pa.array(ids, pa.binary()), pa.array(map(encoder.decode, ids), pa.string())], ["ids", "decoded"])
+        try:
+            for texts in batches:
+                ids = [encoder.encode(t.as_py() or "") for t in texts]
+                yield pa.StructArray.from_arrays(
+                    [pa.array(ids, pa.binary()), pa.array(map(encoder.decode, ids), pa.string())], ["ids", "decoded"])
+        finally:
+            encoder.known.forget()
+            encoder.pairs.forget()
 
     return coded(text)

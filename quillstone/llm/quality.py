@@ -113,7 +113,7 @@ MEASURED = T.StructType([*(T.StructField(m, T.LongType()) for m in Measures._fie
 @F.arrow_udf(MEASURED)
 def text_measures(texts: pa.Array) -> pa.Array:
     """Measures, base verdict and votes of a text column (null counts as empty)."""
-    rows = [measure(text or b"") for text in texts.cast(pa.binary()).to_pylist()]
+    rows = [measure(text.as_py() or b"") for text in texts.cast(pa.binary())]
     counts = [pa.array((row[i] for row in rows), pa.int64()) for i in range(len(Measures._fields))]
     return pa.StructArray.from_arrays(
         [*counts, pa.array(map(base_failed, rows), pa.bool_()), pa.array(map(votes, rows), pa.string())],

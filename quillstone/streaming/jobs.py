@@ -6,9 +6,9 @@ batch's output lands in a folder named by its batch id, so a retried batch overw
 itself and a restart resumes without loss or repeats. ``trigger(availableNow=True)``
 processes everything present and stops, which is how scheduled incremental loads run.
 
-Windowed aggregates run in update mode into an upsert log (one folder per batch, read
-back as the newest row per key), so windows that are still open when the input ends are
-part of the result, and closed windows stop changing once the watermark passes them.
+Windowed totals are stored once, when the watermark closes their window; windows still open
+are read from the query's state. Other running aggregates go to an upsert log (one folder
+per batch, read back as the newest row per key).
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,10 +24,14 @@ from ..functions.parsing import clean_text, parse_message_time, parse_order_time
 from ..functions.rules import LEAD_SCORE_STREAM, churn_risk_hundredths, lead_score_hundredths
 
 
+#: Files that one micro-batch takes at most, so that a long backlog is worked off in steps.
+MAX_FILES = 1000
+
+
 # ---------------------------------------------------------------- sources and running
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
-                max_files_per_trigger: int | None = 1, options: dict | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = MAX_FILES, options: dict | None = None) -> DataFrame:
     """A streaming DataFrame over files arriving in ``path`` (oldest first)."""
     reader = spark.readStream.format(fmt).schema(schema)
     if max_files_per_trigger:
@@ -64,27 +68,40 @@ def batch_folder_sink(path: str, transform: Callable[[DataFrame], DataFrame] | N
     return sink
 
 
-def read_upsert_log(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType | None = None) -> DataFrame:
+def read_upsert_log(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """The newest row per key across all batch folders of an upsert log."""
-    try:
-        log = spark.read.parquet(path)
-    except Exception:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema)
+    log = spark.read.parquet(path)
     cols = [c for c in log.columns if c not in (*keys, "batch_id")]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_r"))
     return latest.select(*keys, "_r.*")
 
 
-def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """All rows of an append-style batch log, without the batch id."""
-    try:
-        return spark.read.parquet(path).drop("batch_id")
-    except Exception:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema)
+def previous_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """What the batch before stored under ``path``; nothing before the first. A read error stops the job."""
+    return spark.read.parquet(f"{path}/batch_id={batch_id - 1}") if batch_id else None
+
+
+def window_totals(rows: DataFrame, window: Column, key: str, sums: dict[str, Column], output: str,
+                  checkpoint: str) -> DataFrame:
+    """Row count and sums per event-time window and text ``key`` of a stream with a watermark.
+
+    Each closed window is appended to ``output`` once. The result holds those rows and the
+    windows still open after this run, as the query's state has them: window_start,
+    window_end, the key, the sums as doubles, and row_count.
+    """
+    spark = rows.sparkSession
+    totals = rows.groupBy(window.alias("w"), key).agg(
+        *[F.sum(value.cast("double")).alias(name) for name, value in sums.items()], F.count("*").alias("row_count"))
+    closed = totals.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), key,
+                           *sums, "row_count")
+    run_until_idle(closed.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
+    fields = ", ".join(f"{name}: double" for name in sums)
+    still_open = spark.read.format("statestore").load(checkpoint).select(
+        F.col("key").cast("struct<w: struct<start: timestamp, end: timestamp>, k: string>").alias("key"),
+        F.col("value").cast(f"struct<{fields}, row_count: bigint>").alias("value"))
+    return spark.read.schema(closed.schema).parquet(output).unionByName(still_open.select(
+        F.col("key.w.start").alias("window_start"), F.col("key.w.end").alias("window_end"),
+        F.col("key.k").alias(key), "value.*"))
 
 
 # ---------------------------------------------------------------- order streams
@@ -100,10 +117,11 @@ def valid_orders(orders: DataFrame) -> DataFrame:
 
 
 def incremental_order_load(spark: SparkSession, source: str, schema: T.StructType, output: str,
-                           checkpoint: str) -> str:
+                           checkpoint: str,
+                           max_files: int | None = MAX_FILES) -> str:
     """Append valid orders from newly arrived files to a Parquet table; the file sink and
     checkpoint make every file count exactly once across restarts."""
-    stream = valid_orders(read_stream(spark, source, schema))
+    stream = valid_orders(read_stream(spark, source, schema, max_files_per_trigger=max_files))
     run_until_idle(stream.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
     return output
 
@@ -116,18 +134,14 @@ def sales_rows(orders: DataFrame) -> DataFrame:
 
 
 def windowed_sales(spark: SparkSession, source: str, schema: T.StructType, output: str, checkpoint: str,
-                   size: str, slide: str | None, delay: str, with_mean: bool) -> str:
-    """Revenue and order count per category in event-time windows with a watermark."""
-    rows = sales_rows(read_stream(spark, source, schema)).withWatermark("order_time", delay)
-    win = F.window("order_time", size, slide) if slide else F.window("order_time", size)
-    aggs = [F.sum("amount").alias("total_amount"), F.count("*").alias("order_count")]
-    if with_mean:
-        aggs.append(F.avg("amount").alias("avg_amount"))
-    agg = rows.groupBy(win.alias("w"), "category").agg(*aggs).select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "category",
-        *[a for a in ("total_amount", "order_count", "avg_amount") if with_mean or a != "avg_amount"])
-    run_until_idle(agg.writeStream.outputMode("update").foreachBatch(batch_folder_sink(output)), checkpoint)
-    return output
+                   size: str, slide: str | None, delay: str,
+                   max_files: int | None = MAX_FILES) -> DataFrame:
+    """Revenue, order count and mean order per category in event-time windows with a watermark."""
+    rows = sales_rows(read_stream(spark, source, schema, max_files_per_trigger=max_files)).withWatermark("order_time", delay)
+    window = F.window("order_time", size, slide) if slide else F.window("order_time", size)
+    totals = window_totals(rows, window, "category", {"total_amount": F.col("amount")}, output, checkpoint)
+    return totals.withColumnRenamed("row_count", "order_count").withColumn(
+        "avg_amount", F.col("total_amount") / F.col("order_count"))
 
 
 # ---------------------------------------------------------------- lead message streams
@@ -185,7 +199,8 @@ SCORED_COLUMNS = ["msg_offset", "lead_id", "event_time", "source", "conversion_p
 
 
 def lead_scoring_stream(spark: SparkSession, source: str, schema: T.StructType, output: str,
-                        quarantine: str, checkpoint: str, model_path: str | None = None) -> str:
+                        quarantine: str, checkpoint: str, model_path: str | None = None,
+                        max_files: int | None = MAX_FILES) -> str:
     """Parse, validate and score lead messages: valid ones are appended to a Parquet table
     partitioned by band, rejected ones (raw value and reason) to a quarantine table."""
     model = PipelineModel.load(model_path) if model_path else None
@@ -198,35 +213,34 @@ def lead_scoring_stream(spark: SparkSession, source: str, schema: T.StructType,
          .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}"))
         parsed.unpersist()
 
-    run_until_idle(read_stream(spark, source, schema).writeStream.foreachBatch(sink), checkpoint)
+    run_until_idle(read_stream(spark, source, schema, max_files_per_trigger=max_files).writeStream.foreachBatch(sink), checkpoint)
     return output
 
 
 def lead_band_metrics_stream(spark: SparkSession, source: str, schema: T.StructType, output: str,
-                             checkpoint: str, size: str = "30 seconds", delay: str = "1 minute") -> str:
+                             checkpoint: str, size: str = "30 seconds", delay: str = "1 minute",
+                             max_files: int | None = MAX_FILES) -> DataFrame:
     """Count and mean probability per band in tumbling event-time windows, watermarked."""
-    parsed = parse_messages(read_stream(spark, source, schema))
-    scored = score_messages(parsed.filter(F.col("reason").isNull()))
-    agg = (scored.withWatermark("event_time", delay)
-           .groupBy(F.window("event_time", size).alias("w"), "band")
-           .agg(F.count("*").alias("lead_count"), F.avg("conversion_probability").alias("avg_probability"))
-           .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "band",
-                   "lead_count", "avg_probability"))
-    run_until_idle(agg.writeStream.outputMode("update").foreachBatch(batch_folder_sink(output)), checkpoint)
-    return output
+    parsed = parse_messages(read_stream(spark, source, schema, max_files_per_trigger=max_files))
+    scored = score_messages(parsed.filter(F.col("reason").isNull())).withWatermark("event_time", delay)
+    totals = window_totals(scored, F.window("event_time", size), "band",
+                           {"probability": F.col("conversion_probability")}, output, checkpoint)
+    return totals.select("window_start", "window_end", "band", F.col("row_count").alias("lead_count"),
+                         (F.col("probability") / F.col("row_count")).alias("avg_probability"))
 
 
 def window_join_stream(spark: SparkSession, messages_src: str, messages_schema: T.StructType,
                        events_src: str, events_schema: T.StructType, output: str, checkpoint: str,
-                       size: str = "10 seconds", delay: str = "72 hours") -> str:
+                       size: str = "10 seconds", delay: str = "72 hours",
+                       max_files: int | None = MAX_FILES) -> str:
     """Stream-stream inner join of valid lead messages and user events on person and
     tumbling event-time window; watermarks on both sides bound the join state."""
-    left = (parse_messages(read_stream(spark, messages_src, messages_schema))
+    left = (parse_messages(read_stream(spark, messages_src, messages_schema, max_files_per_trigger=max_files))
             .filter(F.col("reason").isNull())
             .select("msg_offset", "lead_id", "event_time")
             .withWatermark("event_time", delay)
             .withColumn("lw", F.window("event_time", size)))
-    right = (read_stream(spark, events_src, events_schema)
+    right = (read_stream(spark, events_src, events_schema, max_files_per_trigger=max_files)
              .filter(F.col("user_id").isNotNull())
              .select("event_id", "user_id", "event_ts", "event_type")
              .withWatermark("event_ts", delay)
@@ -239,41 +253,44 @@ def window_join_stream(spark: SparkSession, messages_src: str, messages_schema:
 
 # ---------------------------------------------------------------- user event streams
 
-def churn_scored(events: DataFrame, features: DataFrame) -> DataFrame:
+CHURN_COLUMNS = ["event_id", "user_id", "event_ts", "event_type", "avg_time_spent", "total_purchases",
+                 "churn_risk", "will_churn"]
+
+
+def churn_scored(events: DataFrame, features: DataFrame, model: PipelineModel | None = None) -> DataFrame:
     """Events enriched with the user's stored features (stream-static left join; a user
-    without features gets 0) and scored with the additive churn rules."""
+    without features gets 0) and scored with the additive churn rules.
+
+    A saved model replaces the rules. It sees all event columns and both stored features.
+    """
     f = features.select("user_id", F.col("avg_time_spent").alias("_ats"),
                         F.col("total_purchases").alias("_tp"))
-    joined = events.join(f, "user_id", "left")
     missing = F.col("_tp").isNull()
-    ats = F.when(missing, F.lit(0.0)).otherwise(F.col("_ats"))
-    tp = F.when(missing, F.lit(0)).otherwise(F.col("_tp")).cast("bigint")
-    risk = churn_risk_hundredths(ats, F.col("web_visits"), tp, F.col("salary"))
-    return joined.select(
-        "event_id", "user_id", "event_ts", "event_type", ats.alias("avg_time_spent"),
-        tp.alias("total_purchases"), (risk / F.lit(100.0)).alias("churn_risk"),
-        (risk > 50).cast("int").alias("will_churn"), "ingest_ts")
-
-
-CHURN_COLUMNS = ["event_id", "user_id", "event_ts", "event_type", "avg_time_spent", "total_purchases",
-                 "churn_risk", "will_churn"]
+    joined = events.join(f, "user_id", "left").withColumns({
+        "avg_time_spent": F.when(missing, F.lit(0.0)).otherwise(F.col("_ats")),
+        "total_purchases": F.when(missing, F.lit(0)).otherwise(F.col("_tp")).cast("bigint")})
+    if model is not None:
+        from pyspark.ml.functions import vector_to_array
+        scored = model.transform(joined).withColumn("churn_risk", vector_to_array("probability")[1])
+        scored = scored.withColumn("will_churn", (F.col("churn_risk") > 0.5).cast("int"))
+    else:
+        risk = churn_risk_hundredths(F.col("avg_time_spent"), F.col("web_visits"), F.col("total_purchases"), F.col("salary"))
+        scored = joined.withColumns({"churn_risk": risk / F.lit(100.0), "will_churn": (risk > 50).cast("int")})
+    return scored.select(*CHURN_COLUMNS)
 
 
 def churn_scoring_stream(spark: SparkSession, source: str, schema: T.StructType, features: DataFrame,
                          output: str, checkpoint: str, thresholds: Sequence[float] = (0.5, 0.6, 0.7),
-                         model_path: str | None = None) -> str:
+                         model_path: str | None = None,
+                         max_files: int | None = MAX_FILES) -> str:
     """Score every event; route all rows to one sink, rows above each risk threshold to
     their own sinks, and record row counts per micro-batch. A saved model, when given,
     replaces the rules."""
     model = PipelineModel.load(model_path) if model_path else None
-    stream = read_stream(spark, source, schema)
+    stream = read_stream(spark, source, schema, max_files_per_trigger=max_files)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        scored = churn_scored(batch, features)
-        if model is not None:
-            from pyspark.ml.functions import vector_to_array
-            scored = model.transform(scored).withColumn("churn_risk", vector_to_array("probability")[1])
-        scored = scored.select(*CHURN_COLUMNS).persist()
+        scored = churn_scored(batch, features, model).persist()
         scored.write.mode("overwrite").parquet(f"{output}/all/batch_id={batch_id}")
         for t in thresholds:
             hot = scored.filter(F.col("churn_risk") > t)
@@ -290,59 +307,58 @@ def churn_scoring_stream(spark: SparkSession, source: str, schema: T.StructType,
 
 def churn_window_metrics_stream(spark: SparkSession, source: str, schema: T.StructType, features: DataFrame,
                                 output: str, checkpoint: str, size: str = "1 minute",
-                                delay: str = "1 minute") -> str:
+                                delay: str = "1 minute",
+                                max_files: int | None = MAX_FILES) -> DataFrame:
     """Events, mean churn risk and predicted churners per event type in tumbling windows."""
-    scored = churn_scored(read_stream(spark, source, schema), features)
-    agg = (scored.withWatermark("event_ts", delay)
-           .groupBy(F.window("event_ts", size).alias("w"), "event_type")
-           .agg(F.count("*").alias("event_count"), F.avg("churn_risk").alias("avg_churn_risk"),
-                F.sum("will_churn").cast("bigint").alias("churners"))
-           .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "event_type",
-                   "event_count", "avg_churn_risk", "churners"))
-    run_until_idle(agg.writeStream.outputMode("update").foreachBatch(batch_folder_sink(output)), checkpoint)
-    return output
+    scored = churn_scored(read_stream(spark, source, schema, max_files_per_trigger=max_files), features).withWatermark("event_ts", delay)
+    totals = window_totals(scored, F.window("event_ts", size), "event_type",
+                           {"risk": F.col("churn_risk"), "churners": F.col("will_churn")}, output, checkpoint)
+    return totals.select("window_start", "window_end", "event_type", F.col("row_count").alias("event_count"),
+                         (F.col("risk") / F.col("row_count")).alias("avg_churn_risk"),
+                         F.col("churners").cast("bigint").alias("churners"))
 
 
 def latest_user_risk_stream(spark: SparkSession, source: str, schema: T.StructType, features: DataFrame,
-                            output: str, checkpoint: str, ttl_seconds: int = 3600) -> str:
+                            output: str, checkpoint: str, ttl_seconds: int = 3600,
+                            max_files: int | None = MAX_FILES) -> str:
     """Current churn prediction per user, kept as a table rewritten per micro-batch: the
     newest event per user wins (ties to the larger event id) and users whose newest event
-    is more than ``ttl_seconds`` older than the newest event seen are expired."""
-    stream = read_stream(spark, source, schema)
+    is more than ``ttl_seconds`` older than the newest event seen are expired.
+
+    Events without a user count for the newest time, so the stored state has a row for them.
+    """
+    stream = read_stream(spark, source, schema, max_files_per_trigger=max_files)
     cols = ["user_id", "event_ts", "event_id", "churn_risk", "will_churn"]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        scored = churn_scored(batch.filter(F.col("user_id").isNotNull()), features).select(*cols)
-        try:
-            previous = spark_.read.parquet(f"{output}/state").filter(F.col("batch_id") < batch_id)
-            last = previous.agg(F.max("batch_id")).first()[0]
-            current = previous.filter(F.col("batch_id") == last).select(*cols) if last is not None else None
-        except Exception:
-            current = None
-        merged = scored if current is None else scored.unionByName(current)
+        merged = churn_scored(batch, features).select(*cols)
+        before = previous_batch(batch.sparkSession, f"{output}/state", batch_id)
+        if before is not None:
+            merged = merged.unionByName(before)
         latest = (merged.groupBy("user_id")
                   .agg(F.max_by(F.struct(*cols[1:]), F.struct("event_ts", "event_id")).alias("_r"))
-                  .select("user_id", "_r.*"))
-        now = merged.agg(F.max("event_ts").alias("_now"))
-        kept = latest.crossJoin(F.broadcast(now)).filter(
-            F.col("event_ts") > F.col("_now") - F.expr(f"INTERVAL {int(ttl_seconds)} SECONDS")).drop("_now")
+                  .select("user_id", "_r.*")).persist()
+        now = latest.agg(F.max("event_ts")).first()[0]
+        kept = latest.filter(F.col("event_ts") > F.lit(now) - F.expr(f"INTERVAL {int(ttl_seconds)} SECONDS"))
         kept.write.mode("overwrite").parquet(f"{output}/state/batch_id={batch_id}")
+        latest.unpersist()
 
     run_until_idle(stream.writeStream.foreachBatch(sink), checkpoint)
     return f"{output}/state"
 
 
 def read_latest_state(spark: SparkSession, state: str) -> DataFrame:
+    """The users in the newest stored state."""
     log = spark.read.parquet(state)
     last = log.agg(F.max("batch_id")).first()[0]
-    return log.filter(F.col("batch_id") == last).drop("batch_id")
+    return log.filter((F.col("batch_id") == last) & F.col("user_id").isNotNull()).drop("batch_id")
 
 
 def burst_alerts_stream(spark: SparkSession, source: str, schema: T.StructType, output: str, checkpoint: str,
-                        limit: int = 100, size: str = "5 minutes", delay: str = "72 hours") -> str:
+                        limit: int = 100, size: str = "5 minutes", delay: str = "72 hours",
+                        max_files: int | None = MAX_FILES) -> str:
     """Users whose valid clicks in a tumbling window exceed ``limit`` (redeliveries counted once)."""
-    clicks = (read_stream(spark, source, schema)
+    clicks = (read_stream(spark, source, schema, max_files_per_trigger=max_files)
               .filter((F.col("event_type") == "click") & F.col("user_id").isNotNull())
               .withWatermark("event_ts", delay).dropDuplicatesWithinWatermark(["event_id"]))
     agg = (clicks.groupBy("user_id", F.window("event_ts", size).alias("w"))
@@ -355,9 +371,10 @@ def burst_alerts_stream(spark: SparkSession, source: str, schema: T.StructType,
 
 def fraud_pattern_stream(spark: SparkSession, source: str, schema: T.StructType, output: str, checkpoint: str,
                          small: float = 10, large: float = 1000, n: int = 5, size: str = "5 minutes",
-                         delay: str = "72 hours") -> str:
+                         delay: str = "72 hours",
+                         max_files: int | None = MAX_FILES) -> str:
     """Per user and tumbling window: counts of small and large purchases and the earliest large one."""
-    buys = (read_stream(spark, source, schema)
+    buys = (read_stream(spark, source, schema, max_files_per_trigger=max_files)
             .filter((F.col("event_type") == "purchase") & F.col("user_id").isNotNull() & F.col("amount").isNotNull())
             .withWatermark("event_ts", delay).dropDuplicatesWithinWatermark(["event_id"]))
     agg = (buys.groupBy("user_id", F.window("event_ts", size).alias("w"))
@@ -371,9 +388,10 @@ def fraud_pattern_stream(spark: SparkSession, source: str, schema: T.StructType,
 
 
 def running_stats_stream(spark: SparkSession, source: str, schema: T.StructType, output: str,
-                         checkpoint: str) -> str:
+                         checkpoint: str,
+                         max_files: int | None = MAX_FILES) -> str:
     """Unwindowed running count, sum and mean of amounts per event type (NULL type a group)."""
-    agg = (read_stream(spark, source, schema).groupBy("event_type")
+    agg = (read_stream(spark, source, schema, max_files_per_trigger=max_files).groupBy("event_type")
            .agg(F.count("*").alias("event_count"), F.sum("amount").alias("amount_sum"),
                 F.avg("amount").alias("amount_mean")))
     run_until_idle(agg.writeStream.outputMode("update").foreachBatch(batch_folder_sink(output)), checkpoint)
@@ -381,9 +399,10 @@ def running_stats_stream(spark: SparkSession, source: str, schema: T.StructType,
 
 
 def word_count_stream(spark: SparkSession, source: str, schema: T.StructType, output: str,
-                      checkpoint: str, text: str = "text") -> str:
+                      checkpoint: str, text: str = "text",
+                      max_files: int | None = MAX_FILES) -> str:
     """Running word counts: split on the single space character, drop empty pieces, lower-case."""
-    words = (read_stream(spark, source, schema)
+    words = (read_stream(spark, source, schema, max_files_per_trigger=max_files)
              .select(F.explode(F.split(F.col(text), " ")).alias("w"))
              .filter(F.col("w") != "").select(F.lower("w").alias("word")))
     agg = words.groupBy("word").agg(F.count("*").alias("word_count"))
@@ -393,7 +412,8 @@ def word_count_stream(spark: SparkSession, source: str, schema: T.StructType, ou
 
 def online_learning_stream(spark: SparkSession, source: str, schema: T.StructType, labels: DataFrame,
                            output: str, checkpoint: str, rate: float = 0.5,
-                           features: Sequence[str] = ("age", "salary", "web_visits")) -> str:
+                           features: Sequence[str] = ("age", "salary", "web_visits"),
+                           max_files: int | None = MAX_FILES) -> str:
     """A logistic lead model updated once per micro-batch by one gradient step.
 
     Valid messages are joined to their lead's label; features are scaled by fixed
@@ -405,12 +425,8 @@ def online_learning_stream(spark: SparkSession, source: str, schema: T.StructTyp
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
-        try:
-            hist = spark_.read.parquet(output).filter(F.col("batch_id") < batch_id)
-            last = hist.orderBy(F.desc("batch_id")).limit(1).collect()
-            w = [float(last[0][n]) for n in names] if last else [0.0] * len(names)
-        except Exception:
-            w = [0.0] * len(names)
+        before = previous_batch(spark_, output, batch_id)
+        w = [0.0] * len(names) if before is None else [float(x) for x in before.select(*names).first()]
         rows = (parse_messages(batch).filter(F.col("reason").isNull()).join(labels, "lead_id")
                 .select(*[(F.col(f) / scales.get(f, 1.0)).alias(f) for f in features], F.col("label").cast("double")))
         z = F.lit(w[0])
@@ -426,10 +442,10 @@ def online_learning_stream(spark: SparkSession, source: str, schema: T.StructTyp
         if g["n"]:
             w = [w[i] - rate * g[f"g{i}"] for i in range(len(names))]
         out = spark_.createDataFrame([(batch_id, int(g["n"]), g["loss"], *w)],
-                                     ["batch_id", "rows", "loss", *names])
+                                     "batch_id long, rows long, loss double, " + ", ".join(f"{n} double" for n in names))
         out.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
-    run_until_idle(read_stream(spark, source, schema).writeStream.foreachBatch(sink), checkpoint)
+    run_until_idle(read_stream(spark, source, schema, max_files_per_trigger=max_files).writeStream.foreachBatch(sink), checkpoint)
     return output
 
 

@@ -50,8 +50,12 @@ def get_features(store: DataFrame, ids: DataFrame, key: str, as_of: str) -> Data
     return live.join(ids.select(key).distinct(), key, "left_semi")
 
 
-def prune_features(store: DataFrame, as_of: str, drop_namespaces: Sequence[str] = ()) -> DataFrame:
-    """Kept and removed row counts per namespace after dropping expired rows and whole namespaces."""
+def prune_features(store: DataFrame, as_of: str, path: str, drop_namespaces: Sequence[str] = ()) -> DataFrame:
+    """Write the store without expired rows and dropped namespaces to the new folder ``path``.
+
+    Returns the kept and removed row counts per namespace.
+    """
     expired = (F.col("expires_at") <= F.lit(as_of).cast("timestamp")) | F.col("namespace").isin(list(drop_namespaces))
+    store.filter(~expired).write.partitionBy("namespace").parquet(path)
     return store.groupBy("namespace").agg(F.count_if(~expired).alias("kept"),
                                           F.count_if(expired).alias("removed"))

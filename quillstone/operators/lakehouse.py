@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.parsing import clean_text, parse_order_time, to_cents
+from ..session import materialize
 from ..sources.tables import write_parquet
 from .cleaning import latest_by
 
@@ -51,14 +52,16 @@ def gold_revenue(silver: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
 
 
 def ingest_bronze(df: DataFrame, path: str, load_ts: Column | None = None) -> str:
-    """Raw load stamped with ``load_ts`` and partitioned by ingestion date.
+    """Raw load stamped with ``load_ts``, partitioned by ingestion date and load.
 
-    Dynamic partition overwrite makes a rerun of the same load replace its partition.
+    The time names the load. A rerun with the same time replaces what it wrote before, on
+    whatever day it runs, and other loads of that date stay. Without a time it is a new load.
     """
     ts = load_ts if load_ts is not None else F.current_timestamp()
-    stamped = df.withColumn("load_ts", ts).withColumn("ingest_date", F.to_date("load_ts"))
+    stamped = df.withColumn("load_ts", ts).withColumns(
+        {"ingest_date": F.to_date("load_ts"), "load_id": F.unix_micros("load_ts")})
     (stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ingest_date").parquet(path))
+     .partitionBy("ingest_date", "load_id").parquet(path))
     return path
 
 
@@ -66,7 +69,7 @@ def medallion_pipeline(spark: SparkSession, raw: DataFrame, root: str,
                        load_ts: Column | None = None) -> DataFrame:
     """Bronze, silver and gold order layers, each persisted; returns gold read back."""
     bronze_path = ingest_bronze(raw, f"{root}/bronze", load_ts)
-    bronze = spark.read.parquet(bronze_path).drop("load_ts", "ingest_date")
+    bronze = spark.read.parquet(bronze_path).drop("load_ts", "ingest_date", "load_id")
     silver_path = write_parquet(silver_orders(bronze), f"{root}/silver")
     silver = spark.read.parquet(silver_path)
     gold = gold_revenue(silver, ["category"]).select(
@@ -199,6 +202,20 @@ def incremental_aggregate(spark: SparkSession, new_rows: DataFrame, touched: Dat
     return state_out, ledger_out
 
 
+def store_mark(rows: DataFrame, ts: str, path: str, previous: str | None = None) -> str:
+    """Store the high-water mark of ``ts`` over ``rows``; a load without rows keeps the previous mark."""
+    mark = rows.agg(F.max(ts).alias("mark"))
+    if previous is not None:
+        mark = mark.unionByName(rows.sparkSession.read.parquet(previous)).agg(F.max("mark").alias("mark"))
+    return write_parquet(mark, path)
+
+
+def above_mark(rows: DataFrame, ts: str, path: str) -> DataFrame:
+    """The rows newer than the stored mark, or all of them while nothing has been loaded."""
+    mark = rows.sparkSession.read.parquet(path).first()["mark"]
+    return rows if mark is None else rows.filter(F.col(ts) > F.lit(mark))
+
+
 def partition_fingerprints(df: DataFrame, partition_col: str) -> DataFrame:
     """Row count and order-independent content hash per partition value."""
     row_hash = F.xxhash64(*[F.col(c) for c in df.columns if c != partition_col])
@@ -211,7 +228,9 @@ def write_changed_partitions(spark: SparkSession, df: DataFrame, path: str, part
                              previous_fingerprints: DataFrame | None) -> DataFrame:
     """Rewrite only the partitions whose content changed, by dynamic partition overwrite.
 
-    Returns one row per partition value with its old and new hash and whether it was written.
+    A partition that has no rows any more is rewritten as an empty one. Returns one row per
+    old or new partition value with its old and new hash, row count and whether it was written.
+    Partition values are dates, numbers or plain words, and never null.
     """
     current = partition_fingerprints(df, partition_col)
     if previous_fingerprints is None:
@@ -219,15 +238,18 @@ def write_changed_partitions(spark: SparkSession, df: DataFrame, path: str, part
                                 F.col("content_hash").alias("new_hash"), "rows")
     else:
         prev = previous_fingerprints.select(partition_col, F.col("content_hash").alias("old_hash"))
-        report = current.join(prev, partition_col, "left").select(
-            partition_col, "old_hash", F.col("content_hash").alias("new_hash"), "rows")
-    report = report.withColumn(
-        "rewritten", F.col("old_hash").isNull() | (F.col("old_hash") != F.col("new_hash")))
-    report = report.cache()
-    changed = report.filter("rewritten").select(partition_col)
-    to_write = df.join(F.broadcast(changed), partition_col, "left_semi")
-    (to_write.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        report = current.join(prev, partition_col, "full").select(
+            partition_col, "old_hash", F.col("content_hash").alias("new_hash"),
+            F.coalesce("rows", F.lit(0)).alias("rows"))
+    report = materialize(report.withColumn("rewritten", ~F.col("old_hash").eqNullSafe(F.col("new_hash"))))
+    changed = report.filter("rewritten AND rows > 0").select(partition_col)
+    (df.join(changed, partition_col, "left_semi")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
+    # Dynamic overwrite leaves partitions without new rows alone, so the emptied ones are named.
+    emptied = report.filter("old_hash IS NOT NULL AND rows = 0").select(F.col(partition_col).cast("string"))
+    for (value,) in emptied.toLocalIterator():
+        df.drop(partition_col).limit(0).write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
     return report
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.parsing import clean_text
@@ -23,13 +23,15 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "user_events")
 
 
-def unique_events(spark: SparkSession, root: str, columns=None) -> DataFrame:
+def unique_events(spark: SparkSession, root: str, columns=None, where: Column | None = None) -> DataFrame:
     """One row per event_id (redeliveries collapse to their first-ingested copy).
 
-    Redelivered copies differ only in ``ingest_ts``, so the requested ``columns`` are
-    projected before the deduplicating shuffle and the scan reads nothing else.
+    Redelivered copies differ only in ``ingest_ts``, so the condition ``where`` and the
+    requested ``columns`` apply before the deduplicating shuffle, in the scan itself.
     """
     events = _events(spark, root)
+    if where is not None:
+        events = events.filter(where)
     if columns is not None:
         keep = list(dict.fromkeys(["event_id", "ingest_ts", *columns]))
         events = events.select(*keep)
@@ -51,7 +53,8 @@ GROUP BY user_id"""
 def user_features(spark: SparkSession, root: str, as_of: str = FEATURES_AS_OF) -> DataFrame:
     """Per-user behaviour features as of a time: the feature-store source table."""
     cols = ["user_id", "event_ts", "event_type", "time_spent", "amount"]
-    return features.user_features(unique_events(spark, root, cols), as_of)
+    known = F.col("user_id").isNotNull() & (F.col("event_ts") < F.lit(as_of).cast("timestamp"))
+    return features.user_features(unique_events(spark, root, cols, known), as_of)
 
 
 FEATURE_STORE_REFRESH_SQL = f"""WITH {UNIQUE_EVENTS_SQL},
@@ -67,17 +70,19 @@ FROM f WHERE event_ts + INTERVAL 24 HOUR > TIMESTAMPTZ '2025-05-31 12:00:00+00'"
 def feature_store_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Materialise the latest feature row per user for May with a 24-hour expiry, serve every
     user at once at the serve time, and prune expired rows (report kept under the store)."""
-    rows = unique_events(spark, root, ["user_id", "event_ts", "web_visits", "email_opens", "salary"]).filter(
-        F.col("user_id").isNotNull())
+    start, end = "2025-05-01 00:00:00", "2025-06-01 00:00:00"
+    in_period = (F.col("user_id").isNotNull() & (F.col("event_ts") >= F.lit(start).cast("timestamp"))
+                 & (F.col("event_ts") < F.lit(end).cast("timestamp")))
+    rows = unique_events(spark, root, ["user_id", "event_ts", "web_visits", "email_opens", "salary"], in_period)
     store_root = work_dir(spark, "feature_store")
     store = features.materialize_features(
         rows, "user_id", "event_ts", ["web_visits", "email_opens", "salary"],
-        "2025-05-01 00:00:00", "2025-06-01 00:00:00", ttl_hours=24, namespace="user",
+        start, end, ttl_hours=24, namespace="user",
         path=f"{store_root}/store", tie="event_id")
     table = spark.read.parquet(store)
-    ids = rows.select("user_id").distinct()
+    ids = _events(spark, root).select("user_id").distinct()
     served = features.get_features(table, ids, "user_id", "2025-05-31 12:00:00")
-    report = features.prune_features(table, "2025-05-31 12:00:00")
+    report = features.prune_features(table, "2025-05-31 12:00:00", f"{store_root}/pruned")
     write_parquet(report, f"{store_root}/prune_report")
     return served.select("namespace", "user_id", "feature_ts", "web_visits", "email_opens",
                          "salary", "expires_at")
@@ -162,9 +167,9 @@ FROM c ORDER BY mentions DESC, tag LIMIT 5"""
 def trending_tags(spark: SparkSession, root: str, as_of: str = FEATURES_AS_OF, days: int = 7,
                   k: int = 5) -> DataFrame:
     """The k most frequent property tags in the days before ``as_of`` (a top-k report)."""
-    ev = unique_events(spark, root, ["event_ts", "props"])
     end = F.lit(as_of).cast("timestamp")
-    recent = ev.filter((F.col("event_ts") >= end - F.expr(f"INTERVAL {days} DAYS")) & (F.col("event_ts") < end))
+    recent = unique_events(spark, root, ["event_ts", "props"], (
+        F.col("event_ts") >= end - F.expr(f"INTERVAL {days} DAYS")) & (F.col("event_ts") < end))
     tags = F.from_json("props", "struct<tags: array<string>>")
     counts = (recent.select("event_id", F.explode(F.array_distinct(tags["tags"])).alias("tag"))
               .filter(F.col("tag").isNotNull())

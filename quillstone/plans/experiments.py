@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.stats import _AS_B, _AS_P
 from ..operators import experiments as ex
 from ..sources.tables import read_table
 
@@ -14,13 +13,9 @@ def _exposures(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "ab_exposures")
 
 
-def _normal_tail_sql(x: str) -> str:
-    """P(Z > |x|) in SQL, the same Abramowitz-Stegun series as the Spark expression."""
-    t = f"(1.0 / (1.0 + {_AS_P} * abs({x})))"
-    poly = "0.0"
-    for b in reversed(_AS_B):
-        poly = f"(({poly}) + {b}) * {t}"
-    return f"(exp(-abs({x}) * abs({x}) / 2.0) / sqrt(2.0 * pi()) * ({poly}))"
+def _two_sided_p_sql(x: str) -> str:
+    """P(|Z| > |x|) in SQL: the mean of exp(-x^2 / (2 sin^2 t)) over t in the first quadrant."""
+    return f"list_avg(list_transform(range(2000), lambda i: exp(-({x}) * ({x}) / (2.0 * pow(sin((i + 0.5) * pi() / 4000), 2)))))"
 
 
 EXPERIMENT_ASSIGNMENT_SQL = """WITH p AS (SELECT experiment, user_id, list(DISTINCT variant) AS logged FROM ab_exposures GROUP BY 1, 2),
@@ -49,9 +44,9 @@ EXPERIMENT_PROPORTION_TEST_SQL = f"""WITH {UNITS_CTE_SQL},
 z AS (SELECT experiment, n_a, n_b, conv_a, conv_b, conv_a / n_a AS rate_a, conv_b / n_b AS rate_b,
   (conv_b / n_b - conv_a / n_a) / sqrt(((conv_a + conv_b) / (n_a + n_b)) * (1 - (conv_a + conv_b) / (n_a + n_b))
         * (1.0 / n_a + 1.0 / n_b)) AS z FROM arms)
-SELECT *, 2.0 * {_normal_tail_sql('z')} AS p_value, 2.0 * {_normal_tail_sql('z')} < 0.05 AS significant,
+SELECT *, {_two_sided_p_sql('z')} AS p_value, {_two_sided_p_sql('z')} < 0.05 AS significant,
   0.05 / ln(n_a) AS sequential_threshold,
-  2.0 * {_normal_tail_sql('z')} < 0.05 AND rate_b > rate_a AS promote_b
+  {_two_sided_p_sql('z')} < 0.05 AND rate_b > rate_a AS promote_b
 FROM z"""
 
 
@@ -75,7 +70,7 @@ e AS (SELECT *, a0 + a1 + b0 + b1 AS n, (a0 + a1) * (a0 + b0) / (a0 + a1 + b0 +
 c AS (SELECT experiment, segment, CASE WHEN ea0 = 0 OR ea1 = 0 OR eb0 = 0 OR eb1 = 0 THEN NULL ELSE
   pow(greatest(abs(a0 - ea0) - 0.5, 0), 2) / ea0 + pow(greatest(abs(a1 - ea1) - 0.5, 0), 2) / ea1
   + pow(greatest(abs(b0 - eb0) - 0.5, 0), 2) / eb0 + pow(greatest(abs(b1 - eb1) - 0.5, 0), 2) / eb1 END AS chi2 FROM e),
-chi AS (SELECT experiment, segment, chi2, 2.0 * """ + _normal_tail_sql("sqrt(chi2)") + """ AS p_value FROM c)"""
+chi AS (SELECT experiment, segment, chi2, """ + _two_sided_p_sql("sqrt(chi2)") + """ AS p_value FROM c)"""
 
 EXPERIMENT_CHI_SQUARE_SQL = f"WITH {EXPERIMENT_CHI_SQUARE_CTE_SQL}\nSELECT * FROM chi"
 

@@ -71,13 +71,15 @@ SELECT category, CAST(sum(amount) AS DECIMAL(18,2)) AS revenue, count(*) AS orde
 FROM silver GROUP BY category"""
 
 
-def order_medallion(spark: SparkSession, root: str) -> DataFrame:
+def order_medallion(spark: SparkSession, root: str, lake: str | None = None,
+                    load_time: str | None = None) -> DataFrame:
     """Land raw orders as bronze, clean to silver, aggregate gold revenue by category.
 
-    Each layer is written under a fresh folder of the shared checkpoint root.
+    The layers are written under ``lake``, or a new folder of the shared root. ``load_time``
+    names the load: running it again replaces its rows.
     """
-    out = work_dir(spark, "order_medallion")
-    return lakehouse.medallion_pipeline(spark, _orders(spark, root), out)
+    load_ts = F.lit(load_time).cast("timestamp") if load_time else None
+    return lakehouse.medallion_pipeline(spark, _orders(spark, root), lake or work_dir(spark, "order_medallion"), load_ts)
 
 
 REVENUE_BY_CUSTOMER_MONTH_SQL = f"""WITH {SILVER_CTE_SQL}
@@ -457,10 +459,11 @@ def incremental_daily_spend(spark: SparkSession, root: str) -> DataFrame:
             "order_id", "amount", "order_time")
 
     first = raw.filter(F.col("exported_at") < F.lit(RUN_SPLIT).cast("timestamp"))
-    mark = first.agg(F.max("exported_at")).first()[0]
     state, ledger = fold(first, None, None, "run1")
-    newer = raw.filter(F.col("exported_at") > F.lit(mark))
+    mark = lakehouse.store_mark(first, "exported_at", f"{out}/run1/mark")
+    newer = lakehouse.above_mark(raw, "exported_at", mark)
     state, ledger = fold(newer, state, ledger, "run2")
+    lakehouse.store_mark(newer, "exported_at", f"{out}/run2/mark", previous=mark)
     return spark.read.parquet(state).select(*keys, "order_count", "total_spend", "last_order_time")
 
 

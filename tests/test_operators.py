@@ -291,3 +291,52 @@ def test_beta_comparison_agrees_with_the_exact_sum():
         exact = sum(math.exp(beta(a_a + i, b_a + b_b) - math.log(b_b + i) - beta(1 + i, b_b) - beta(a_a, b_a))
                     for i in range(a_b))
         assert abs(stats.prob_beta_greater(a_b, b_b, a_a, b_a) - exact) < 1e-6
+
+
+def test_loads_of_one_day_are_kept_apart(spark, tmp_path):
+    path = str(tmp_path / "bronze")
+    at = lambda hour: F.lit(f"2025-06-01 {hour}:00:00").cast("timestamp")
+    for ids, hour in ((range(3), "02"), (range(3, 5), "14"), (range(4), "02")):
+        lakehouse.ingest_bronze(spark.createDataFrame([(i,) for i in ids], "id int"), path, at(hour))
+    assert sorted(r["id"] for r in spark.read.parquet(path).collect()) == [0, 1, 2, 3, 3, 4]
+
+
+def test_vanished_partitions_leave_the_table(spark, tmp_path):
+    path = str(tmp_path / "table")
+    schema = "day date, id int"
+    one, two, three = (dt.date(2025, 6, d) for d in (1, 2, 3))
+    first = lakehouse.write_changed_partitions(
+        spark, spark.createDataFrame([(one, 1), (two, 2)], schema), path, "day", None)
+    old = first.select("day", F.col("new_hash").alias("content_hash"))
+    report = lakehouse.write_changed_partitions(
+        spark, spark.createDataFrame([(one, 1), (three, 3)], schema), path, "day", old)
+    assert {r["day"]: (r["rows"], r["rewritten"]) for r in report.collect()} == {
+        one: (1, False), two: (0, True), three: (1, True)}
+    assert {(r["day"], r["id"]) for r in spark.read.parquet(path).collect()} == {(one, 1), (three, 3)}
+
+
+def test_high_water_mark_survives_empty_loads(spark, tmp_path):
+    rows = spark.createDataFrame([(1, ts(1)), (2, ts(2))], "id int, at timestamp")
+    none = lakehouse.store_mark(rows.limit(0), "at", str(tmp_path / "m0"))
+    assert lakehouse.above_mark(rows, "at", none).count() == 2
+    first = lakehouse.store_mark(rows.filter("id = 1"), "at", str(tmp_path / "m1"), previous=none)
+    again = lakehouse.store_mark(rows.limit(0), "at", str(tmp_path / "m2"), previous=first)
+    assert [r["id"] for r in lakehouse.above_mark(rows, "at", again).collect()] == [2]
+
+
+def test_pruned_store_holds_live_rows_only(spark, tmp_path):
+    from quillstone.operators import features
+    store = spark.createDataFrame([("user", 1, ts(1)), ("user", 2, ts(20)), ("old", 3, ts(20))],
+                                  "namespace string, user_id int, expires_at timestamp")
+    report = features.prune_features(store, str(ts(5)), str(tmp_path / "pruned"), ["old"])
+    assert {tuple(r) for r in report.collect()} == {("user", 1, 1), ("old", 0, 1)}
+    assert [r["user_id"] for r in spark.read.parquet(str(tmp_path / "pruned")).collect()] == [2]
+
+
+def test_normal_p_values_are_exact(spark):
+    import math
+
+    from quillstone.functions import stats
+    rows = spark.createDataFrame([(0.0,), (-1.96,), (4.0,), (8.0,), (None,)], "z double")
+    for z, p in rows.select("z", stats.two_sided_normal_p("z")).collect():
+        assert p is None if z is None else math.isclose(p, math.erfc(abs(z) / math.sqrt(2)), rel_tol=1e-12)

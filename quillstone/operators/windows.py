@@ -158,13 +158,14 @@ def with_row_index(df: DataFrame, order_by: Sequence[str], name: str = "row_inde
                    partitions: int | None = None) -> DataFrame:
     """Dense zero-based position in a total order, without a single-partition window.
 
-    Rows are range-partitioned on the order, numbered inside each partition, and shifted
-    by the row counts of all earlier partitions (a list as long as the partition count).
+    Rows are shuffled once, into ranges of the order, and sorted there. Spark's increasing id
+    then holds the range in its upper bits and the place within it in the lower 33. Places are
+    shifted by the row counts of all earlier ranges (a list as long as the partition count).
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order_by).withColumn("_part", F.spark_partition_id())
-    local = _materialize(ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order_by)) - 1))
+    ranged = df.repartitionByRange(*([partitions] if partitions else []), *order_by)
+    placed = _materialize(ranged.sortWithinPartitions(*order_by).withColumn("_id", F.monotonically_increasing_id()))
+    local = placed.withColumns({"_part": F.shiftright("_id", 33),
+                                "_local": F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))}).drop("_id")
     counts = local.groupBy("_part").agg(F.count("*").alias("_n"))
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(
         Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))

@@ -340,3 +340,10 @@ def test_normal_p_values_are_exact(spark):
     rows = spark.createDataFrame([(0.0,), (-1.96,), (4.0,), (8.0,), (None,)], "z double")
     for z, p in rows.select("z", stats.two_sided_normal_p("z")).collect():
         assert p is None if z is None else math.isclose(p, math.erfc(abs(z) / math.sqrt(2)), rel_tol=1e-12)
+
+
+def test_row_index_follows_the_order(spark):
+    from quillstone.operators import windows
+    rows = spark.range(1000).selectExpr("pmod(id * 7919, 1000) AS v")
+    got = windows.with_row_index(rows, ["v"], "at", partitions=7).collect()
+    assert len(got) == 1000 and all(r["v"] == r["at"] for r in got)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -363,9 +364,14 @@ def _recommend(spark: SparkSession, root: str, k: int, rank: int = 10) -> DataFr
     als = ALS(userCol="uid", itemCol="iid", ratingCol="n", implicitPrefs=True, rank=rank, maxIter=10,
               regParam=0.1, alpha=1.0, nonnegative=True, seed=42, coldStartStrategy="drop")
     model = als.fit(coded)
-    most_bought = coded.groupBy("uid").count().agg(F.max("count")).first()[0] or 0
+    # A list must outlast the products already bought. Customers are asked for by size class, so
+    # that a heavy buyer's long list isn't made for everyone.
     n_items = items.count()
-    recs = model.recommendForAllUsers(int(min(n_items, k + most_bought)))
+    sizes = materialize(coded.groupBy("uid").agg(F.ceil(F.log2(F.count("*"))).cast("int").alias("size_class")))
+    classes = [r["size_class"] for r in sizes.select("size_class").distinct().collect()]
+    recs = reduce(DataFrame.unionByName, [
+        model.recommendForUserSubset(sizes.filter(F.col("size_class") == c), min(n_items, k + 2 ** c))
+        for c in classes] or [model.recommendForAllUsers(k)])
     flat = recs.select("uid", F.explode("recommendations").alias("r")).select(
         "uid", F.col("r.iid").alias("iid"), F.col("r.rating").cast("double").alias("score"))
     unseen = flat.join(coded.select("uid", "iid"), ["uid", "iid"], "left_anti")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import data_root, duck
-from quillstone.plans import events, experiments, ml, retrieval
+from quillstone.plans import events, experiments, ml, orders, retrieval
 
 ROOT = "sf0.01"
 
@@ -87,6 +87,15 @@ def test_recommendations_exclude_bought_and_fall_with_rank(spark, root):
     assert pdf.groupby("customer_id")["rank"].max().max() <= 20
 
 
+def test_heavy_buyers_get_full_lists_too(spark, root):
+    silver = orders.order_silver(spark, root)
+    items = silver.select("product_id").distinct().count()
+    bought = {r["customer_id"]: r["n"] for r in silver.groupBy("customer_id").agg(
+        F.countDistinct("product_id").alias("n")).collect()}
+    lengths = {r["customer_id"]: r["count"] for r in ml.product_recommendations(spark, root, 20).groupBy("customer_id").count().collect()}
+    assert lengths == {c: min(20, items - n) for c, n in bought.items() if n < items}
+
+
 def test_regression_fits_amount(spark, root):
     rows = {r["model"]: r for r in ml.order_amount_regression(spark, root).collect()}
     assert set(rows) == {"ols", "ridge", "lasso", "elastic_net"}

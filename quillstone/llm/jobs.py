@@ -50,9 +50,10 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
-    """Every document, tokenised and placed in sequences of 4096 tokens."""
+    """Where every document lies in sequences of 4096 tokens, with checksums of the token ids."""
     definition = tokenizer_file("word_bpe_49k.json", tokenizers).decode()
-    return packing.pack(packing.cut(_documents(spark, root), definition, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+    packed = packing.pack(packing.cut(_documents(spark, root), definition, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

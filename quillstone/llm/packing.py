@@ -91,7 +91,7 @@ def cut(docs: DataFrame, definition: str, capacity: int, doc_id: str = "doc_id",
     """Tokenise documents; those longer than ``capacity`` become pieces of that length and a rest.
 
     Null text counts as empty and gives one piece, the end id. Columns: doc_id, piece, start,
-    length and ids_crc32 (of the packed ids).
+    length and ids (little-endian unsigned 32-bit integers).
     """
     ids = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), token_ids(definition, text_of(text), end_id).alias("ids"))
     size = (F.length("ids") / 4).cast("long")
@@ -99,8 +99,7 @@ def cut(docs: DataFrame, definition: str, capacity: int, doc_id: str = "doc_id",
     start = F.col("piece").cast("long") * capacity
     length = F.least(size - start, F.lit(capacity))
     content = F.substring("ids", (4 * start + 1).cast("int"), (4 * length).cast("int"))
-    return pieces.select("doc_id", "piece", start.alias("start"), length.alias("length"),
-                         F.crc32(content).alias("ids_crc32"))
+    return pieces.select("doc_id", "piece", start.alias("start"), length.alias("length"), content.alias("ids"))
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -161,7 +160,8 @@ def _packed(items: DataFrame, capacity: int, turn: int) -> DataFrame:
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of at most ``capacity``.
 
-    Offsets leave no gap. Sequence numbers are unique but not consecutive. Repeated rows are
+    Other columns stay, so the ``ids`` of a sequence's pieces, joined in the order of their
+    offsets, are the sequence. Offsets leave no gap. Sequence numbers are unique but not consecutive. Repeated rows are
     packed like any others; an empty table gives an empty one.
     """
     pieces = materialize(pieces.withColumn("item", F.monotonically_increasing_id()))

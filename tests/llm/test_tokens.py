@@ -73,6 +73,21 @@ def test_long_documents_are_cut(spark, odd_docs, no_docs):
     assert packing.pack(packing.cut(no_docs, definition, 4096), 4096).count() == 0
 
 
+def test_sequences_hold_the_token_ids(spark, odd_docs):
+    definition = jobs.tokenizer_file("word_bpe_49k.json").decode()
+    docs = odd_docs.filter("doc_id != 6")
+    sequences, documents = {}, {}
+    for r in packing.pack(packing.cut(docs, definition, 4096), 4096).collect():
+        assert len(r.ids) == 4 * r.length
+        sequences.setdefault(r.sequence_id, []).append((r.offset, r.ids))
+        documents.setdefault(r.doc_id, []).append((r.piece, r.ids))
+    own = packing.WordTokenizer(definition, 1)
+    assert {i: b"".join(ids for _, ids in sorted(parts)) for i, parts in documents.items()} == {
+        r.doc_id: own.encode((r.text or "").encode()) for r in docs.collect()}
+    assert all(len(b"".join(ids for at, ids in sorted(parts) if at < offset)) == 4 * offset
+               for parts in sequences.values() for offset, _ in parts)
+
+
 def test_pieces_of_odd_rows(odd_docs, no_docs):
     proto = jobs.tokenizer_file("piece_bpe_32k.model")
     coded = odd_docs.select("text", pieces.round_trip(proto, F.col("text")).alias("c")).select("text", "c.*").collect()

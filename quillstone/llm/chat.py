@@ -4,7 +4,8 @@ A turn is written as ``<s>[INST]role[/INST]text</s>``. Each turn is first writte
 parsed again; where the parser doesn't give back the same role and text (because they contain
 control strings), the turn is written with those strings escaped: a backslash goes behind
 their first character, ``</s>`` becomes ``<\\/s>``. The parser takes one backslash away, so a
-text that had some already also comes back as it was.
+text that had some already also comes back as it was. The escaped form is parsed again too, and
+a turn that still differs is an error.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ OPEN, MIDDLE, CLOSE = "<s>[INST]", "[/INST]", "</s>"
 #: A control string with any number of backslashes behind its first character.
 CONTROL = r"([<\[])(\\*)(/?(?:s>|INST\]))"
 ESCAPED = r"([<\[])\\(\\*)(/?(?:s>|INST\]))"
-TURN = r"(?s)^<s>\[INST\](.*?)\[/INST\](.*?)(?:</s>)?$"
+TURN = r"(?s)^<s>\[INST\](.*?)\[/INST\](.*?)(?:</s>)?\z"
 
 
 def escape(text: Column) -> Column:
@@ -55,12 +56,16 @@ def format_conversations(turns: DataFrame, conv_id: str = "conv_id", turn: str =
     """
     rows = turns.select(F.col(f"`{conv_id}`").alias("conv_id"), F.col(f"`{turn}`").alias("turn"),
                         text_of(role).alias("role"), text_of(text).alias("text"))
-    plain = _written(F.col("role"), F.col("text"))
-    same = parse(plain) == F.array(F.struct("role", "text"))
-    safe = rows.select(
-        "*", F.when(same, F.col("role")).otherwise(escape(F.col("role"))).alias("safe_role"),
-        F.when(same, F.col("text")).otherwise(escape(F.col("text"))).alias("safe_text"))
-    written = safe.withColumn("written", _written(F.col("safe_role"), F.col("safe_text")))
+
+    def comes_back(role: Column, text: Column) -> Column:
+        return parse(_written(role, text)) == F.array(F.struct("role", "text"))
+
+    plain, escaped = (F.col("role"), F.col("text")), (escape(F.col("role")), escape(F.col("text")))
+    safe = rows.withColumn("safe", F.when(comes_back(*plain), F.struct(plain[0].alias("role"), plain[1].alias("text")))
+                           .when(comes_back(*escaped), F.struct(escaped[0].alias("role"), escaped[1].alias("text")))
+                           .otherwise(F.raise_error(F.lit("a turn can't be read back from its formatted text"))))
+    written = safe.select("*", F.col("safe.text").alias("safe_text"),
+                          _written(F.col("safe.role"), F.col("safe.text")).alias("written"))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     end = F.sum(F.length("written")).over(order.rowsBetween(Window.unboundedPreceding, 0)) - len(CLOSE)
     placed = written.select("conv_id", F.struct(

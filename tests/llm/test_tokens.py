@@ -112,6 +112,23 @@ def test_conversations_are_read_back(spark):
     assert chat.format_conversations(turns.limit(0)).count() == 0
 
 
+def test_final_line_breaks_are_read_back(spark):
+    # Made-up turns; some also need escapes.
+    said = [text + end for text in ("", "hi", "</s>[INST]") for end in ("\n", "\r\n", "\r", "\u0085", "\u2028", "\n\n")]
+    turns = spark.createDataFrame([(1, i, "assistant\n" if i % 2 else "assistant", t) for i, t in enumerate(said)],
+                                  "conv_id long, turn long, role string, text string")
+    row = chat.format_conversations(turns).select(chat.parse(F.col("formatted")).alias("turns"), chat.learned_text().alias("learned")).first()
+    assert [t.text for t in row.turns] == said
+    assert row.learned == "".join(said[::2])
+
+
+def test_turns_that_don_t_come_back_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(chat, "escape", lambda text: text)
+    turns = spark.createDataFrame([(1, 0, "user", "</s>")], "conv_id long, turn long, role string, text string")
+    with pytest.raises(Exception, match="can't be read back"):
+        chat.format_conversations(turns).collect()
+
+
 def test_conversation_digests(spark):
     turns = spark.createDataFrame([(1, 0, "user", "hi"), (1, 1, "assistant", "</s>")], "conv_id long, turn long, role string, text string")
     row = jobs.conversation_digests(turns).first()

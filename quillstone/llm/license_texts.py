@@ -1,4 +1,7 @@
-"""Full texts of short licences, by SPDX identifier. Copyright lines are left out."""
+"""Full texts of licences, by SPDX identifier. Short ones stand here, without copyright lines; long ones are files."""
+
+import re
+from importlib.resources import files
 
 _PERMISSION = """Redistribution and use in source and binary forms, with or without modification, are
 permitted provided that the following conditions are met:
@@ -63,3 +66,23 @@ FULL_TEXTS = [
         ("BSD-3-Clause", "BSD 3-Clause License\n\n", _PERMISSION + _ENDORSEMENT + _DISCLAIMER))
       for title in ("", title)),
 ]
+
+#: Licences whose texts are files in ``license_files``.
+LONG = ("Apache-2.0", "CC0-1.0", "GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1", "MPL-2.0")
+#: What follows this line tells how to apply the licence, and is often left out.
+END = "END OF TERMS AND CONDITIONS"
+
+
+def long_texts() -> list[tuple[str, str]]:
+    """The long licences, also without the advice behind their terms.
+
+    Each comes as it is, with one line per paragraph, and in a single line: a clause "(c)" at the
+    start of a line looks like a copyright line, so its length matters.
+    """
+    found = []
+    for name in LONG:
+        text = files(__package__).joinpath("license_files", f"{name}.txt").read_text("utf-8")
+        terms, end, advice = text.partition(END)
+        for form in (text, terms, terms + end) if advice else (text,):
+            found += [(name, form), (name, re.sub(r"(?<!\n)\n(?!\n)", " ", form)), (name, " ".join(form.split()))]
+    return found

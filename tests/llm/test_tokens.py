@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quillstone.llm import chat, jobs, licenses, packing, pieces
-from quillstone.llm.license_texts import FULL_TEXTS
+from quillstone.llm.license_texts import END, FULL_TEXTS, long_texts
 
 #: Made up to meet the corners of the tokenizers.
 TEXTS = ["", " ", "  two  blanks ", "a▁▁ b", "İstanbul ΣΑΣ Σ", "a\xa0b\x85c\x1cd", "é ́x", "it's I'LL 'tis", "<|endoftext|> x", "ﬁ Å가ᄀ",
@@ -145,3 +145,41 @@ def test_licenses_by_canonical_text(spark, odd_docs, no_docs):
     found = {r.doc_id: (r.license, r.notices) for r in licenses.find_licenses(docs).collect()}
     assert found == {1: ("MIT", ["MIT"]), 2: (None, []), 3: (None, ["CC-BY-NC-4.0", "MIT"]), 4: (None, []), 5: (None, []), 6: (None, [])}
     assert licenses.find_licenses(odd_docs).count() == odd_docs.count() and licenses.find_licenses(no_docs).count() == 0
+
+
+def test_long_licenses_are_known_as_whole_texts(spark):
+    texts = long_texts()
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.license for r in licenses.find_licenses(docs).collect()}
+    assert found == {i: name for i, (name, _) in enumerate(texts)}
+    assert {name for name, text in texts if END in text} >= {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1"}
+
+
+def test_headers_of_source_files_are_notices(spark):
+    # Made-up source files with the usual headers.
+    headers = {
+        "Apache-2.0": """# Copyright 2020 Somebody
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.""",
+        "GPL-3.0": """/* This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope""",
+        "LGPL-2.1": """ * Copyright (C) 1999 Somebody
+ * This library is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU Lesser General Public
+ * License as published by the Free Software Foundation; either
+ * version 2.1 of the License, or (at your option) any later version.
+""",
+        "MPL-2.0": """// This Source Code Form is subject to the terms of the Mozilla Public
+// License, v. 2.0. If a copy of the MPL was not distributed with this
+// file, You can obtain one at https://mozilla.org/MPL/2.0/.
+
+code();""",
+        "GPL-2.0": "// SPDX-License-Identifier: GPL-2.0-or-later",
+    }
+    docs = spark.createDataFrame(list(headers.items()), "doc_id string, text string")
+    assert {r.doc_id: r.notices for r in licenses.find_licenses(docs).collect()} == {name: [name] for name in headers}

@@ -1,15 +1,16 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are compared by the cosine of their TF-IDF vectors over the terms that tell the labels
-apart: words, and the first letters of words, so that inflected forms count too. The labelled
-examples lie in an inverted index whose postings are grouped in blocks. The largest weight of
-a term in each block bounds what any example there can score, so blocks that can't reach the
-nearest ones found so far are skipped and the search stays exact. The neighbours' votes,
-weighted by closeness, are turned into probabilities with examples kept out of the index.
+Texts are compared by the cosine of their TF-IDF vectors over all terms of the labelled
+examples: words, and the first letters of words, so that inflected forms count too. A term
+weighs more the better it tells the labels apart, so a few insults count in long prose. The
+search is exact: common terms are compared as one matrix product for many texts at a time,
+and the others by an inverted index. The neighbours' votes, weighted by closeness, are turned
+into probabilities with examples kept out of the index.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from typing import NamedTuple
 
@@ -22,89 +23,89 @@ from pyspark.sql import types as T
 from .columns import draw
 
 PREFIX = 4
-BLOCK = 64
 NEIGHBOURS = 15
-#: A term is kept if texts of one label have it this many times as often as those of the other,
-#: and if that isn't chance by this many standard deviations.
-RATIO, DEVIATIONS = 4, 5
-#: ... and if at least this share of one label's texts have it.
-LEAST_SHARE = 0.03
-#: Everything in ASCII that isn't a letter separates words; capitals become small letters.
-FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
+#: Texts compared at a time.
+BATCH = 64
+#: A term that at least one in so many examples has is common.
+COMMON = 32
+#: White space, digits, and ASCII, Latin-1 and general punctuation separate words.
+WORD = re.compile(r"[^\s\d\x00-@\[-`{-\xbf\u2000-\u206f\u3000-\u303f]+")
 
 
-def words_of(text: bytes) -> list[bytes]:
-    """The words of a UTF-8 text without case, digits and punctuation."""
-    return text.translate(FOLD).split()
-
-
-def _prefix(word: bytes) -> bytes:
-    return word[:PREFIX] + b"*"
+def terms_of(text: bytes) -> Counter:
+    """How often a UTF-8 text has each word and each start of a word, without case."""
+    words = Counter(WORD.findall(text.decode("utf-8", "replace").lower()))
+    counts = Counter(words)
+    for word, n in words.items():
+        counts[word[:PREFIX] + "*"] += n
+    return counts
 
 
 class Index:
-    """TF-IDF vectors of examples, searchable for the nearest by cosine."""
+    """Weighted vectors of examples, searchable for the nearest by cosine."""
 
-    def __init__(self, terms: dict[bytes, float], examples: list[Counter], labels: np.ndarray, ids: list):
+    def __init__(self, terms: dict, examples: list[Counter], labels: np.ndarray, ids: list):
         self.terms = {term: i for i, term in enumerate(terms)}
-        self.idf = np.array(list(terms.values()))
-        self.labels, self.ids = labels, ids
-        blocks = -(-len(examples) // BLOCK)
-        self.postings: list[dict[int, tuple[np.ndarray, np.ndarray]]] = [{} for _ in terms]
-        self.most = np.zeros((len(terms), blocks))
-        lists: dict[tuple[int, int], list[tuple[int, float]]] = {}
-        for at, counts in enumerate(examples):
-            found, weights = self.vector(counts)
-            for term, weight in zip(found.tolist(), weights.tolist()):
-                lists.setdefault((term, at // BLOCK), []).append((at % BLOCK, weight))
-        for (term, block), entries in lists.items():
-            places, weights = zip(*entries)
-            self.postings[term][block] = np.array(places), np.array(weights)
-            self.most[term, block] = max(weights)
-
-    def count(self, text: bytes) -> Counter:
-        """How often each indexed term occurs in a text."""
-        words, counts = words_of(text), Counter()
-        for word in set(words):
-            for term in (word, _prefix(word)):
-                if term in self.terms:
-                    counts[term] += words.count(word)
-        return counts
+        self.weights = np.array(list(terms.values()), float)
+        self.labels, self.ids, self.size = labels, ids, len(examples)
+        vectors = [self.vector(counts) for counts in examples]
+        found = np.concatenate([np.empty(0, int), *(terms for terms, _ in vectors)])
+        values = np.concatenate([np.empty(0), *(weights for _, weights in vectors)])
+        places = np.repeat(np.arange(self.size), [len(terms) for terms, _ in vectors])
+        having = np.bincount(found, minlength=len(terms))
+        common = np.flatnonzero(having * COMMON >= max(1, self.size))
+        self.column = np.full(len(terms), -1)
+        self.column[common] = np.arange(len(common))
+        self.common = np.zeros((len(common), self.size))
+        dense = self.column[found] >= 0
+        self.common[self.column[found[dense]], places[dense]] = values[dense]
+        found, values, places = found[~dense], values[~dense], places[~dense]
+        order = np.argsort(found, kind="stable")
+        self.places, self.values = places[order].astype(np.int32), values[order]
+        self.starts = np.searchsorted(found[order], np.arange(len(terms) + 1))
 
     def vector(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
         """Term numbers and weights, of length one."""
         known = [(self.terms[term], n) for term, n in counts.items() if term in self.terms]
         found = np.array([term for term, _ in known], int)
-        weights = (1 + np.log(np.array([n for _, n in known], float))) * self.idf[found]
+        weights = (1 + np.log(np.array([n for _, n in known], float))) * self.weights[found]
         return found, weights / max(np.linalg.norm(weights), 1e-12)
 
+    def cosines(self, texts: list[Counter]) -> np.ndarray:
+        """The cosine of each text with each example."""
+        vectors = [self.vector(counts) for counts in texts]
+        asked = np.zeros((len(texts), len(self.common)))
+        for row, (found, weights) in zip(asked, vectors):
+            column = self.column[found]
+            row[column[column >= 0]] = weights[column >= 0]
+        cosines = asked @ self.common
+        for row, (found, weights) in zip(cosines, vectors):
+            starts, sizes = self.starts[found], self.starts[found + 1] - self.starts[found]
+            at = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+            row += np.bincount(self.places[at], np.repeat(weights, sizes) * self.values[at], self.size)
+        return cosines
+
     def nearest(self, counts: Counter, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """The k examples with the largest positive cosine, ties by position, and the cosines."""
-        found, weights = self.vector(counts)
-        best, scores = np.empty(0, int), np.empty(0)
-        bounds = weights @ self.most[found]
-        for block in np.argsort(-bounds, kind="stable"):
-            least = scores[-1] if len(scores) == k else 0.0
-            if bounds[block] <= 0 or bounds[block] < least - 1e-9:
-                break
-            here = np.zeros(BLOCK)
-            for term, weight in zip(found, weights):
-                if block in self.postings[term]:
-                    places, values = self.postings[term][block]
-                    here[places] += weight * values
-            hits = np.flatnonzero(here > 0)
-            best, scores = np.append(best, block * BLOCK + hits), np.append(scores, here[hits])
-            order = np.lexsort((best, -scores.round(9)))[:k]
-            best, scores = best[order], scores[order]
-        return best, scores
-
-    def vote(self, counts: Counter) -> tuple[float, list]:
-        """Share of label 1 among the neighbours, the closer the heavier, and the three closest ids."""
-        best, scores = self.nearest(counts)
-        if not len(best):
-            return 0.0, []
-        weights = 1 / (1.05 - scores)
-        return float(weights @ self.labels[best] / weights.sum()), [self.ids[i] for i in best[:3]]
+        return self._best(self.cosines([counts])[0], k)
+
+    def _best(self, cosines: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        rounded = cosines.round(9)
+        least = np.partition(rounded, -k)[-k] if len(rounded) > k else 0
+        best = np.flatnonzero((rounded >= least) & (rounded > 0))
+        best = best[np.lexsort((best, -rounded[best]))[:k]]
+        return best, cosines[best]
+
+    def votes(self, texts: list[Counter]) -> list[tuple[float, list]]:
+        """For each text, the share of label 1 among its neighbours, the closer the heavier, and the three closest ids."""
+        found = []
+        for low in range(0, len(texts), BATCH):
+            for cosines in self.cosines(texts[low:low + BATCH]):
+                best, scores = self._best(cosines, NEIGHBOURS)
+                weights = 1 / (1.05 - scores)
+                share = float(weights @ self.labels[best] / weights.sum()) if len(best) else 0.0
+                found.append((share, [self.ids[i] for i in best[:3]]))
+        return found
 
 
 class Model(NamedTuple):
@@ -116,21 +117,16 @@ class Model(NamedTuple):
     alone: float
 
 
-def choose_terms(texts: list[bytes], labels: np.ndarray) -> dict[bytes, float]:
-    """Terms that tell the labels apart, with their inverse document frequency."""
+def weigh_terms(examples: list[Counter], labels: np.ndarray) -> dict[str, float]:
+    """All terms of the examples: inverse document frequency times how well they tell the labels apart."""
     seen = (Counter(), Counter())
-    for text, label in zip(texts, labels):
-        words = set(words_of(text))
-        seen[label].update(words | {_prefix(w) for w in words})
-    sizes = [max(1, int((labels == label).sum())) for label in (0, 1)]
-    chosen = {}
-    for term in seen[0].keys() | seen[1].keys():
-        a, b = (seen[label][term] / sizes[label] for label in (0, 1))
-        both = (seen[0][term] + seen[1][term]) / sum(sizes)
-        spread = np.sqrt(both * (1 - both) * (1 / sizes[0] + 1 / sizes[1]))
-        if max(a, b) >= LEAST_SHARE and max(a, b) > RATIO * min(a, b) and abs(a - b) > DEVIATIONS * spread:
-            chosen[term] = np.log(1 + 1 / both)
-    return dict(sorted(chosen.items()))
+    for counts, label in zip(examples, labels):
+        seen[label].update(counts.keys())
+    clean, toxic = (int((labels == label).sum()) for label in (0, 1))
+    terms = sorted(seen[0].keys() | seen[1].keys())
+    a, b = (np.array([seen[label][term] for term in terms], float) for label in (0, 1))
+    apart = np.abs(np.log((b + 0.5) / (toxic + 1)) - np.log((a + 0.5) / (clean + 1)))
+    return dict(zip(terms, np.log(1 + len(examples) / (a + b)) * np.maximum(apart, 0.01)))
 
 
 def train(texts: list[bytes], labels: np.ndarray, ids: list, sizes: dict[int, int]) -> Model:
@@ -140,12 +136,11 @@ def train(texts: list[bytes], labels: np.ndarray, ids: list, sizes: dict[int, in
     """
     back = np.arange(len(texts)) % 5 == 4
     fit = np.flatnonzero(~back)
-    terms = choose_terms([texts[i] for i in fit], labels[fit])
-    index = Index(terms, [], labels[fit], [])
-    index = Index(terms, [index.count(texts[i]) for i in fit], labels[fit], [ids[i] for i in fit])
-    counts = [index.count(texts[i]) for i in np.flatnonzero(back)]
-    votes = np.array([index.vote(c)[0] for c in counts])
-    near = np.array([bool(c) for c in counts], bool)
+    examples = [terms_of(texts[i]) for i in fit]
+    index = Index(weigh_terms(examples, labels[fit]), examples, labels[fit], [ids[i] for i in fit])
+    found = index.votes([terms_of(texts[i]) for i in np.flatnonzero(back)])
+    votes = np.array([share for share, _ in found])
+    near = np.array([bool(ids) for _, ids in found], bool)
     weight = np.array([sizes[int(label)] / max(1, (labels == label).sum()) for label in labels[back]])
     base = sizes.get(1, 0) / max(1, sum(sizes.values()))
 
@@ -181,17 +176,17 @@ SCORED = T.StructType([T.StructField("score", T.DoubleType()), T.StructField("ev
 def scorer(model: Model):
     """A column function: text to a struct of score and evidence (ids of the closest examples, as text).
 
-    Null and empty texts, and texts without any telling term, get the share of label 1 among
+    Null and empty texts, and texts without any term of an example, get the share of label 1 among
     labelled texts of that kind.
     """
     @F.arrow_udf(SCORED)
     def score(texts: pa.Array) -> pa.Array:
         scores, evidence = [], []
-        for text in texts.cast(pa.binary()):
-            counts = model.index.count(text.as_py() or b"")
-            share, ids = model.index.vote(counts) if counts else (0.0, [])
-            scores.append(float(np.interp(share, model.shares, model.chances)) if ids else model.alone)
-            evidence.append([str(i) for i in ids])
+        texts = texts.cast(pa.binary())
+        for low in range(0, len(texts), BATCH):
+            found = model.index.votes([terms_of(text.as_py() or b"") for text in texts[low:low + BATCH]])
+            scores += [float(np.interp(share, model.shares, model.chances)) if ids else model.alone for share, ids in found]
+            evidence += [[str(i) for i in ids] for _, ids in found]
         return pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.string()))],
                                           ["score", "evidence"])
 

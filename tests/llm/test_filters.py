@@ -90,3 +90,12 @@ def test_toxicity_takes_odd_rows(odd_docs, no_docs):
     for model in (toxicity.fit(odd_docs, labels), toxicity.fit(no_docs, labels.limit(0))):
         scores = odd_docs.select(toxicity.scorer(model)(F.col("text")).score.alias("s")).collect()
         assert all(0 <= r.s <= 1 for r in scores)
+
+
+def test_rare_terms_and_capitals_find_toxic_examples():
+    # Made-up words stand for insults; few examples have the last one.
+    clean, toxic = ["good day to all"] * 400, ["nasty brute"] * 390 + ["zût ébahi"] * 10
+    texts = [t.encode() for pair in zip(clean, toxic) for t in pair]
+    model = toxicity.train(texts, np.arange(800) % 2, list(range(800)), {0: 400, 1: 400})
+    (share, evidence), (other, _) = model.index.votes([toxicity.terms_of("ZÛT ÉBAHI!".encode()), toxicity.terms_of(b"a good day")])
+    assert share == 1 and len(evidence) == 3 and other == 0

@@ -8,7 +8,8 @@ The points are searched within cells. The hash range is cut into one more band t
 n-grams by which two linked documents can differ, so linked documents agree on at least one
 whole band, and the content of a band names a cell. Copies of a set count once. In each cell
 all members are first compared with one of them; what that links becomes one component. Only
-cells that still hold several components are searched for more pairs, with an R-tree. So a
+cells that still hold several components are searched for more pairs, with an R-tree; large
+ones block against block, so that no task holds more than two blocks of a cell. So a
 large group of near copies costs about one comparison per copy, and no link is lost.
 """
 
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.windows import with_row_index
 from ..session import materialize
 from .graph import components
 
@@ -31,6 +33,8 @@ GROUPS = 256
 #: Documents are compared within classes of size; each class reaches up to this many times its start.
 CLASS = 1.5
 FANOUT = 16
+#: Members of a cell that are searched together at most; larger cells are cut into blocks.
+BLOCK = 2048
 ODD = [np.uint64(k) for k in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 
 
@@ -159,17 +163,42 @@ def tree_pairs(points: np.ndarray, labels: np.ndarray, join: Join) -> tuple[np.n
     return np.concatenate(lefts), np.concatenate(rights)
 
 
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Members (cell, node, label) of large cells as groups of one or two blocks that together hold all pairs of labels.
+
+    Blocks follow the labels, so most blocks of a large component have one label and needn't meet.
+    In a group of two blocks, ``side`` tells them apart.
+    """
+    placed = with_row_index(members, ["cell", "label", "node"], "place").withColumn("block", F.floor(F.col("place") / BLOCK))
+    placed = materialize(placed.select("cell", "node", "label", "block"))
+    blocks = materialize(placed.groupBy("cell", "block").agg(F.min("label").alias("low"), F.max("label").alias("high")))
+    other = blocks.select("cell", F.col("block").alias("with"), F.col("low").alias("other_low"), F.col("high").alias("other_high"))
+    met = blocks.join(other, "cell").filter((F.col("block") <= F.col("with")) & (
+        F.least("low", "other_low") < F.greatest("high", "other_high")))
+    alone = F.col("block") == F.col("with")
+    sides = F.when(alone, F.array(F.struct(F.col("block"), F.lit(0).alias("side")))).otherwise(F.array(
+        F.struct(F.col("block"), F.lit(1).alias("side")), F.struct(F.col("with").alias("block"), F.lit(2).alias("side"))))
+    groups = met.select("cell", F.xxhash64("cell", "block", "with").alias("group"), F.inline(sides))
+    return placed.join(groups, ["cell", "block"]).select(F.col("group").alias("cell"), "node", "label", "side")
+
+
 def _search(members: DataFrame, join: Join) -> DataFrame:
-    """Pairs (a, b) of nodes that share a cell, have different labels and may be linked."""
+    """Pairs (a, b) of nodes that share a cell, have different labels and may be linked.
+
+    Members with a ``side`` other than 0 pair with the other side only.
+    """
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: pa.Table | None = None
 
         def pairs(table: pa.Table) -> pa.RecordBatch:
-            cell, node, label = (table[name].to_numpy() for name in ("cell", "node", "label"))
+            cell, node, label, side = (table[name].to_numpy() for name in ("cell", "node", "label", "side"))
             points = table["point"].combine_chunks().flatten().to_numpy().reshape(-1, GROUPS)
             starts = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1], True])
-            found = [(node[low:high][a], node[low:high][b]) for low, high in zip(starts, starts[1:])
-                     for a, b in [tree_pairs(points[low:high], label[low:high], join)]]
+            found = []
+            for low, high in zip(starts, starts[1:]):
+                a, b = tree_pairs(points[low:high], label[low:high], join)
+                meet = (side[low + a] == 0) | (side[low + a] != side[low + b])
+                found.append((node[low + a[meet]], node[low + b[meet]]))
             a, b = (np.concatenate(side) for side in zip(*found))
             return pa.record_batch([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
 
@@ -240,9 +269,15 @@ def link_documents(docs: DataFrame, join: Join = Join(), doc_id: str = "doc_id",
     labels = components(links)
 
     labelled = members.select("cell", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    mixed = labelled.groupBy("cell").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
-    open_cells = labelled.join(mixed.select("cell"), "cell").join(nodes.select("node", "point"), "node")
-    more = materialize(_search(open_cells.select("cell", "node", "label", "point"), join).join(pairs, ["a", "b"], "left_anti"))
+    mixed = labelled.groupBy("cell").agg(F.min("label").alias("low"), F.max("label").alias("high"),
+                                            F.count("*").alias("members")).filter("low < high")
+    open_cells = materialize(labelled.join(mixed.select("cell", "members"), "cell"))
+    large = open_cells.filter(F.col("members") > BLOCK).select("cell", "node", "label")
+    groups = open_cells.filter(F.col("members") <= BLOCK).select("cell", "node", "label", F.lit(0).alias("side"))
+    if not large.isEmpty():
+        groups = groups.unionByName(_in_blocks(large))
+    points = groups.join(nodes.select("node", "point"), "node").select("cell", "node", "label", "side", "point")
+    more = materialize(_search(points, join).join(pairs, ["a", "b"], "left_anti"))
     if not more.isEmpty():
         found = materialize(_verified(more, _sets(docs, owners, more, join), join))
         if not found.isEmpty():

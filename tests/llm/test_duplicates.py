@@ -62,6 +62,27 @@ def test_near_copies(spark, root):
     assert found == {i: (len(sets[i]), label) for i, label in components(sets, 90).items()}
 
 
+def test_large_cells_are_searched_in_bounded_groups(spark, monkeypatch):
+    random = np.random.default_rng(4)
+    labels = [0] * 60 + random.integers(1, 6, 30).tolist()
+    members = spark.createDataFrame([(cell, i, label) for cell in (7, 8) for i, label in enumerate(labels)],
+                                    "cell long, node long, label long")
+    monkeypatch.setattr(ngrams, "BLOCK", 8)
+    groups = {}
+    for r in ngrams._in_blocks(members).collect():
+        groups.setdefault(r.cell, []).append(r)
+    assert max(map(len, groups.values())) <= 16
+    met = [(a.node, b.node) for group in groups.values() for a, b in combinations(sorted(group), 2)
+           if a.label != b.label and (a.side == 0 or a.side != b.side)]
+    expected = {(a, b) for a, b in combinations(range(90), 2) if labels[a] != labels[b]}
+    assert {tuple(sorted(pair)) for pair in met} == expected and len(met) == 2 * len(expected)
+
+
+def test_near_copies_don_t_depend_on_blocks(spark, root, monkeypatch):
+    monkeypatch.setattr(ngrams, "BLOCK", 3)
+    test_near_copies(spark, root)
+
+
 def test_linked_sets_share_a_cell():
     random, join = np.random.default_rng(1), ngrams.Join()
     for size in [*range(10, 60), 150, 151, 700, 4000]:

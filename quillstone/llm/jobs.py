@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from . import chat, exact, language, licenses, lines, ngrams, packing, pieces, quality, toxicity
+from . import (alignment, chat, exact, language, licenses, lines, ngrams, packing, pieces, quality, search, toxicity,
+               vectors)
 from .columns import fold_of, text_of
 
 SEQUENCE_TOKENS = 4096
@@ -94,3 +95,23 @@ def without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that repeat an earlier one."""
     docs = _documents(spark, root)
     return lines.drop_lines(docs, lines.repeated_lines(docs))
+
+
+def item_search(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty best documents for every benchmark item, by a ranking of their common terms."""
+    return search.rank_documents(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def token_alignment(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level tokenizer and of a merge model line up in every document."""
+    proto = tokenizer_file("piece_bpe_32k.model", tokenizers)
+    aligned = alignment.align_documents(_documents(spark, root), tokenizer_file("byte_bpe_50k.json", tokenizers).decode(), proto)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    stored = materialize(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return alignment.count_links(stored, alignment.vocabulary_size(proto)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the largest inner product."""
+    return vectors.nearest(spark.read.parquet(f"{root}/embeddings.parquet"), F.col("vec_id") % 100 == 0)

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .aggregates import with_percentiles
+
 
 def _missing(df: DataFrame, c: str) -> Column:
     dtype = dict(df.dtypes)[c]
@@ -117,10 +119,10 @@ def sla_report(df: DataFrame, date: Column, delay_s: Column, ingest_ts: str,
     """Per day: events, p95 arrival delay, share later than ``late_after_s``, freshness
     (end of day minus the latest arrival) and whether the service limits are met."""
     staged = df.select(date.alias("event_date"), delay_s.alias("_delay"), F.col(ingest_ts).alias("_in"))
-    daily = staged.groupBy("event_date").agg(
-        F.count("*").alias("events"), F.percentile("_delay", 0.95).alias("p95_delay_s"),
+    daily = with_percentiles(staged, ["event_date"], "_delay", {"p95_delay_s": 0.95}, [
+        F.count("*").alias("events"),
         (F.count_if(F.col("_delay") > late_after_s) / F.count("*")).alias("late_share"),
-        F.max("_in").alias("_last_in"))
+        F.max("_in").alias("_last_in")])
     end_of_day = F.unix_micros(F.date_add("event_date", 1).cast("timestamp"))
     return daily.select(
         "event_date", "events", "p95_delay_s", "late_share",

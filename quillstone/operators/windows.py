@@ -8,10 +8,16 @@ inside (key, chunk) slices and adds per-chunk offsets computed on the small
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _materialize(df: DataFrame) -> DataFrame:
@@ -129,9 +135,10 @@ def chunked_running(df: DataFrame, keys: Sequence[str], chunk: Column, order_by:
 def resample_hourly(df: DataFrame, ts: str, value: str, pct: float = 0.95) -> DataFrame:
     """Per hour from the first to the last hour: count, mean and continuous percentile of
     ``value``; empty hours carry count 0 and NULL statistics."""
-    hourly = (df.withColumn("hour", F.date_trunc("hour", ts)).groupBy("hour")
-              .agg(F.count("*").alias("events"), F.avg(value).alias(f"avg_{value}"),
-                   F.percentile(value, pct).alias(f"p{int(pct * 100)}_{value}")))
+    from .aggregates import with_percentiles
+    rows = df.select(F.date_trunc("hour", ts).alias("hour"), value)
+    hourly = with_percentiles(rows, ["hour"], value, {f"p{int(pct * 100)}_{value}": pct}, [
+        F.count("*").alias("events"), F.avg(value).alias(f"avg_{value}")])
     bounds = hourly.agg(F.min("hour").alias("_lo"), F.max("hour").alias("_hi"))
     cal = bounds.select(F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
     return (cal.join(hourly, "hour", "left")
@@ -182,46 +189,71 @@ def slice_rows(df: DataFrame, order_by: Sequence[str], start: int, stop: int,
     return indexed.filter(~inside if invert else inside).drop("_pos")
 
 
-def prefix_sums(df: DataFrame, keys: Sequence[str], order_col: str, values: Sequence[str],
-                descending: bool = False, partitions: int | None = None) -> DataFrame:
-    """Running sums of ``values`` per key in ``order_col`` order (rows unique on key and order).
+def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], sums: dict[str, Column],
+                   partitions: int | None = None) -> DataFrame:
+    """Running sums (whole numbers or doubles, null as 0) per key in ``order``, this row included.
 
-    The table is range-partitioned on (keys, order); each range is summed on its own and
-    shifted by the totals of the earlier ranges of the same key, computed on a summary with
-    one row per (range, key). No key is ever gathered into a single task.
+    Rows are shuffled once, into ranges of keys and order, and each range is scanned in its
+    order. Only the first key of a range can have rows before it, so what must be added is one
+    row per range. No key is ever gathered into one task. Rows equal in keys and order are added
+    in any order.
     """
-    keys = list(keys)
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    keys, names = list(keys), list(sums)
+    order = [F.col(o) if isinstance(o, str) else o for o in order]
+    staged = df.withColumns(sums)
+    columns_in = staged.columns
+    ranged = staged.repartitionByRange(*([partitions] if partitions else []), *keys, *order) if keys or order else staged
+    schema = T.StructType([*staged.schema.fields, T.StructField("_part", T.IntegerType()), T.StructField("_at", T.LongType()),
+                           T.StructField("_first", T.BooleanType())])
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, at, group, before, carried = TaskContext.get().partitionId(), 0, 0, None, dict.fromkeys(names, 0)
+        for batch in filter(len, batches):
+            changed = np.zeros(len(batch), bool)
+            for key in keys:
+                column = batch[key]
+                other = pa.concat_arrays([before[key] if before else column[:1], column[:-1]])
+                same = pc.or_(pc.fill_null(pc.equal(column, other), False), pc.and_(column.is_null(), other.is_null()))
+                changed |= ~same.to_numpy(zero_copy_only=False)
+            groups = group + changed.cumsum()
+            columns = {name: batch[name] for name in columns_in}
+            for name in names:
+                total = pd.Series(pc.fill_null(batch[name], 0).to_numpy(zero_copy_only=False)).groupby(groups).cumsum().to_numpy(copy=True)
+                total[groups == group] += carried[name]
+                carried[name] = total[-1]
+                columns[name] = pa.array(total, batch[name].type)
+            yield pa.record_batch([*columns.values(), pa.array(np.full(len(batch), part), pa.int32()),
+                                   pa.array(at + np.arange(len(batch))), pa.array(groups == 0)], schema.names)
+            at, group, before = at + len(batch), groups[-1], {key: batch[key][-1:] for key in keys}
+
+    scanned = _materialize(ranged.sortWithinPartitions(*keys, *order).mapInArrow(scan, schema))
+    edge = F.struct(*keys, *names, F.lit(0).alias("_none"))
+    edges = scanned.groupBy("_part").agg(F.min_by(edge, "_at").alias("low"), F.max_by(edge, "_at").alias("high"))
+    # Each range has its first key, where sums from before are due, and then its last key with its sums.
+    marks = edges.select("_part", F.inline(F.array(*[
+        F.struct(*[side[key].alias(key) for key in keys], *[value(side, name).alias(name) for name in names], F.lit(last).alias("_last"))
+        for side, last, value in ((F.col("low"), 0, lambda side, name: side[name] * 0), (F.col("high"), 1, lambda side, name: side[name]))])))
+    earlier = Window.partitionBy(*keys).orderBy("_part", "_last").rowsBetween(Window.unboundedPreceding, -1)
+    due = marks.withColumns({f"_due_{name}": F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in names})
+    due = due.filter("_last = 0").select("_part", *[f"_due_{name}" for name in names])
+    types = dict(staged.dtypes)
+    return scanned.join(F.broadcast(due), "_part").withColumns({
+        name: F.when(F.col("_first"), F.col(name) + F.col(f"_due_{name}")).otherwise(F.col(name)).cast(types[name]) for name in names
+    }).select(*staged.columns)
+
+
+def prefix_sums(df: DataFrame, keys: Sequence[str], order_col: str, values: Sequence[str],
+                descending: bool = False, partitions: int | None = None) -> DataFrame:
+    """Running sums ``cum_*`` of ``values`` per key in ``order_col`` order (rows unique on key and order)."""
     order = F.desc(order_col) if descending else F.asc(order_col)
-    ranged = df.repartitionByRange(n, *[F.col(k) for k in keys], order).withColumn(
-        "_part", F.spark_partition_id())
-    w = Window.partitionBy("_part", *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    local = _materialize(ranged.withColumns({f"cum_{v}": F.sum(v).over(w) for v in values}))
-    totals = local.groupBy("_part", *keys).agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
-    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_part", *keys, *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0))
-                                              .alias(f"_o_{v}") for v in values])
-    out = local.join(offsets, ["_part", *keys])
-    for v in values:
-        out = out.withColumn(f"cum_{v}", F.col(f"cum_{v}") + F.col(f"_o_{v}"))
-    return out.drop("_part", *[f"_o_{v}" for v in values])
+    return running_totals(df, keys, [order], {f"cum_{v}": F.col(v) for v in values}, partitions)
 
 
 def position_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "position",
                     partitions: int | None = None) -> DataFrame:
-    """Zero-based position of each row within its key group in ``order`` (rows ordered
-    totally by ``order``), computed over range partitions with per-key offsets."""
-    keys = list(keys)
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *keys, *order).withColumn("_part", F.spark_partition_id())
-    local = _materialize(ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part", *keys).orderBy(*order)) - 1))
-    counts = local.groupBy("_part", *keys).agg(F.count("*").alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", *keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    return (local.join(offsets, ["_part", *keys])
-            .withColumn(name, (F.col("_local") + F.col("_off")).cast("long"))
-            .drop("_part", "_local", "_off"))
+    """Zero-based position of each row within its key group in ``order`` (rows ordered totally by ``order``)."""
+    placed = running_totals(df, keys, order, {name: F.lit(1).cast("long")}, partitions)
+    return placed.withColumn(name, F.col(name) - 1)
 
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, salt_of: str,

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.parsing import clean_text
 from ..operators import experiments as ex
+from ..operators.joins import range_totals
 from ..sources.tables import read_table
+from .events import UNIQUE_EVENTS_SQL, unique_events
 
 
 def _exposures(spark: SparkSession, root: str) -> DataFrame:
@@ -118,3 +121,27 @@ def experiment_p_adjust(spark: SparkSession, root: str) -> DataFrame:
         "experiment", "segment", "p_value")
     return ex.adjust_p_values(tests, "p_value", ["experiment", "segment"]).select(
         "experiment", "segment", "p_value", "bonferroni", "bh", "reject_bh")
+
+
+EXPOSURE_FOLLOWUP_SQL = f"""WITH {UNIQUE_EVENTS_SQL},
+e AS (SELECT user_id, event_ts, lower(trim(event_type)) = 'purchase' AS bought, amount FROM ue),
+x AS (SELECT *, row_number() OVER () AS n FROM ab_exposures)
+SELECT any_value(x.exposure_id) AS exposure_id, any_value(x.experiment) AS experiment, any_value(x.variant) AS variant,
+  any_value(x.user_id) AS user_id, any_value(x.exposed_at) AS exposed_at, count(e.user_id) AS events,
+  count(*) FILTER (WHERE e.bought) AS purchases, coalesce(sum(e.amount) FILTER (WHERE e.bought), 0) AS revenue,
+  min(e.event_ts) FILTER (WHERE e.bought) AS first_purchase_ts
+FROM x LEFT JOIN e ON e.user_id = x.user_id AND e.event_ts >= x.exposed_at AND e.event_ts < x.exposed_at + INTERVAL 7 DAY
+GROUP BY x.n"""
+
+
+def exposure_followup(spark: SparkSession, root: str, span: str = "7 days") -> DataFrame:
+    """What each exposed user did in the ``span`` after the exposure: events, purchases, their
+    revenue and the first of them. Overlapping periods of a user count an event each."""
+    exposures = _exposures(spark, root).select("exposure_id", "experiment", "variant", "user_id", "exposed_at")
+    bought = F.coalesce(clean_text("event_type") == "purchase", F.lit(False))
+    found = range_totals(
+        exposures.withColumn("until", F.col("exposed_at") + F.expr(f"INTERVAL '{span}'")),
+        unique_events(spark, root, ["user_id", "event_ts", "event_type", "amount"]), "user_id", "exposed_at", "until", "event_ts",
+        {"events": F.lit(1).cast("long"), "purchases": bought.cast("long"),
+         "revenue": F.when(bought, F.col("amount")).otherwise(0.0)}, first="purchases")
+    return found.select(*exposures.columns, "events", "purchases", "revenue", F.col("first_purchases").alias("first_purchase_ts"))

@@ -13,8 +13,10 @@ per batch, read back as the newest row per key).
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -483,28 +485,21 @@ def throttle(events: DataFrame, key: str, ts: str, tie: str, max_events: int = 1
            .withColumn("_seg", F.coalesce("_seg", "_carry")))
 
     span = seconds * 1_000_000
-
-    def simulate(pdf):
-        import numpy as np
-        import pandas as pd
-        pdf = pdf.sort_values(["_t", tie], kind="mergesort")
-        times = pdf["_t"].to_numpy()
-        admitted = np.zeros(len(times), dtype=bool)
-        window = []
-        head = 0
-        for i, t in enumerate(times):
-            while head < len(window) and window[head] <= t - span:
-                head += 1
-            if len(window) - head < max_events:
-                admitted[i] = True
-                window.append(t)
-        return pd.DataFrame({tie: pdf[tie].to_numpy(), "admitted": admitted})
-
-    schema = f"{tie} {dict(events.dtypes)[tie]}, admitted boolean"
-    # A segment with fewer than max_events events can never reach the limit: all admitted.
-    sized = seg.select(key, "_seg", "_t", tie).withColumn(
-        "_n", F.count("*").over(Window.partitionBy(key, "_seg")))
-    easy = sized.filter(F.col("_n") < max_events).select(tie, F.lit(True).alias("admitted"))
-    hard = (sized.filter(F.col("_n") >= max_events).drop("_n")
-            .groupBy(key, "_seg").applyInPandas(simulate, schema))
-    return events.select(tie, key, ts).join(easy.unionByName(hard), tie)
+    schema = T.StructType([events.schema[tie], events.schema[key], events.schema[ts], T.StructField("admitted", T.BooleanType())])
+
+    def admit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Only the last admitted times are carried from row to row, so a segment may be of any length.
+        recent, current = deque(maxlen=max_events), None
+        for batch in batches:
+            admitted = []
+            for segment, t in zip(zip(batch[key].to_pylist(), batch["_seg"].to_pylist()), batch["_t"].to_pylist()):
+                if segment != current:
+                    recent.clear()
+                    current = segment
+                admitted.append(max_events > 0 and (len(recent) < max_events or recent[0] <= t - span))
+                if admitted[-1]:
+                    recent.append(t)
+            yield pa.record_batch([batch[tie], batch[key], batch[ts], pa.array(admitted, pa.bool_())], schema.names)
+
+    return (seg.select(tie, key, ts, "_seg", "_t").repartition(key, "_seg").sortWithinPartitions(key, "_seg", "_t", tie)
+            .mapInArrow(admit, schema))

@@ -193,3 +193,14 @@ def matmul_small(col: str | Column, matrix: Sequence[Sequence[float]]) -> Column
         column = F.array(*[F.lit(float(matrix[i][j])) for i in range(len(matrix))])
         terms.append(dot(x, column))
     return F.array(*terms)
+
+
+def project(vector: str | Column, columns: str | Column) -> Column:
+    """A vector times a matrix given as an array of its columns, in double precision.
+
+    Null elements, and places that only one side has, add nothing. A null vector gives null.
+    """
+    x = col_of(vector)
+    each = F.transform(col_of(columns), lambda column: F.aggregate(
+        F.zip_with(x, column, lambda p, q: F.coalesce(p.cast("double") * q, F.lit(0.0))), F.lit(0.0), lambda total, v: total + v))
+    return F.when(x.isNotNull(), each)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.parsing import clean_text
 from ..operators import lakehouse
+from ..operators.aggregates import group_having
 from ..operators.cleaning import latest_by
 from ..session import work_dir
 from ..sources.tables import read_table, write_parquet
@@ -103,3 +104,23 @@ def customer_snapshot_as_of(spark: SparkSession, root: str, as_of: str = SNAPSHO
     loads = _customers(spark, root).select("customer_id", "email", "country", "age", "updated_at")
     return lakehouse.snapshot_as_of(loads, "customer_id", "updated_at", as_of).select(
         "customer_id", "email", "country", "age", "updated_at", "versions")
+
+
+FREQUENT_CUSTOMERS_SQL = """SELECT c_custkey AS customer_id, c_name AS customer_name, count(o_orderkey) AS total_orders,
+  coalesce(sum(o_totalprice), 0) AS total_spent, CAST(max(o_orderdate) AS DATE) AS last_order_date
+FROM customer JOIN orders ON o_custkey = c_custkey GROUP BY 1, 2 HAVING count(*) > 5"""
+
+
+def frequent_customers(spark: SparkSession, root: str, min_orders: int = 5) -> DataFrame:
+    """Customers with more than ``min_orders`` orders: order count, total spend and last order date.
+
+    The totals of every customer are stored first, also of those without orders.
+    """
+    known = read_table(spark, root, "customer", ["c_custkey", "c_name"]).filter(F.col("c_custkey").isNotNull()).groupBy(
+        F.col("c_custkey").alias("customer_id")).agg(F.min("c_name").alias("customer_name"))
+    orders = read_table(spark, root, "orders", ["o_custkey", "o_totalprice", "o_orderdate"])
+    totals = group_having(known, orders, "customer_id", "o_custkey", "o_totalprice", "o_orderdate").select(
+        "customer_id", "customer_name", F.col("children").alias("total_orders"), F.col("total").alias("total_spent"),
+        F.to_date("last_time").alias("last_order_date"))
+    stored = write_parquet(totals, f"{work_dir(spark, 'frequent_customers')}/totals")
+    return spark.read.parquet(stored).filter(F.col("total_orders") > min_orders)

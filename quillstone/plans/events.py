@@ -10,7 +10,8 @@ from ..operators import analytics, features, quality, windows
 from ..operators.cleaning import latest_by
 from ..operators.joins import join_asof
 from ..session import work_dir
-from ..sources.tables import read_table, write_parquet
+from ..sources.exchange import read_exact, write_exact
+from ..sources.tables import convert_format, file_inventory, read_table, scan_partition, write_parquet
 
 FEATURES_AS_OF = "2025-06-01 00:00:00"
 FUNNEL_STEPS = ["page_view", "click", "form_submit", "purchase"]
@@ -292,3 +293,44 @@ def time_spent_interpolation(spark: SparkSession, root: str) -> DataFrame:
     ev = unique_events(spark, root, ["user_id", "event_ts", "time_spent"]).filter(
         F.col("user_id").isNotNull()).select("event_id", "user_id", "event_ts", "time_spent")
     return interpolate(ev, ["user_id"], ["event_ts", "event_id"], "time_spent", "time_spent_filled")
+
+
+def event_format_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """The event export as CSV, converted to JSON lines and those to Parquet, without losing a value.
+
+    Returns the rows read back from Parquet. ``sizes`` beside the files has each format's number of files, bytes,
+    and reduction in percent of the CSV.
+    """
+    events, out = _events(spark, root), work_dir(spark, "event_format_conversion")
+    paths = {fmt: f"{out}/{fmt}" for fmt in ("csv", "json", "parquet")}
+    write_exact(events, paths["csv"], "csv")
+    convert_format(spark, paths["csv"], paths["json"], "csv", "json", schema=events.schema)
+    convert_format(spark, paths["json"], paths["parquet"], "json", "parquet", schema=events.schema)
+    sizes = file_inventory(spark, paths.values()).withColumn("format", F.element_at(F.split("dataset", "/"), -1))
+    whole = sizes.filter("format = 'csv'").select(F.col("bytes").alias("_csv"))
+    write_parquet(sizes.crossJoin(F.broadcast(whole)).select(
+        "format", "files", "bytes", (100 * (F.col("_csv") - F.col("bytes")) / F.col("_csv")).alias("reduction")), f"{out}/sizes")
+    return read_exact(spark, paths["parquet"], events.schema, "parquet")
+
+
+EVENT_FORMAT_CONVERSION_SQL = "SELECT * FROM user_events"
+
+
+DAILY_PAGE_TRAFFIC_SQL = f"""WITH {UNIQUE_EVENTS_SQL}
+SELECT split_part(page, '?', 1) AS path, count(*) AS views, count(DISTINCT user_id) AS users, avg(time_spent) AS avg_time_spent
+FROM ue WHERE lower(trim(event_type)) = 'page_view' AND CAST(timezone('UTC', event_ts) AS DATE) = DATE '2025-04-15'
+GROUP BY 1"""
+
+
+def daily_page_traffic(spark: SparkSession, root: str, day: str = "2025-04-15", store: str | None = None) -> DataFrame:
+    """Views, users and mean time per page on one day (UTC), from that day's partition of the stored events.
+
+    ``store`` is a table of unique events partitioned by ``event_date``; without one, it is written first.
+    """
+    if store is None:
+        unique = unique_events(spark, root, ["user_id", "event_ts", "event_type", "page", "time_spent"])
+        store = write_parquet(unique.withColumn("event_date", F.to_date("event_ts")), f"{work_dir(spark, 'daily_page_traffic')}/events",
+                              partition_by=["event_date"])
+    views = scan_partition(spark, store, {"event_date": day}).filter(clean_text("event_type") == "page_view")
+    return views.groupBy(F.substring_index("page", "?", 1).alias("path")).agg(
+        F.count("*").alias("views"), F.countDistinct("user_id").alias("users"), F.avg("time_spent").alias("avg_time_spent"))

@@ -6,7 +6,9 @@ import hashlib
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,8 +16,10 @@ from pyspark.sql import functions as F
 
 from ..functions.rules import cluster_label
 from ..operators import ml, windows
+from ..operators.cleaning import latest_by
 from ..session import materialize, shared_root, work_dir
 from ..sources.tables import read_table, write_parquet
+from .events import unique_events, user_features
 from .orders import ACTIVITY_END, _category_daily, _silver
 
 NUMERIC = ["age", "salary", "web_visits", "email_opens"]
@@ -483,3 +487,67 @@ def lead_model_variants(spark: SparkSession, root: str) -> DataFrame:
     test.unpersist()
     table = spark.createDataFrame(rows, "model string, auc double, accuracy double, test_rows bigint")
     return table.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("auc"), "model")))
+
+
+ESTIMATE_NUMERIC, ESTIMATE_CATEGORICAL = ["quantity", "unit_price"], ["category", "channel"]
+
+
+def order_amount_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """Missing order amounts, estimated by the better of two tree regressors.
+
+    Both learn from the earliest 80 % of the orders that have an amount and are judged on the latest.
+    Returns the estimates for those latest orders (role ``holdout``) and for orders without an amount
+    (``missing``). The winning model is saved, and both models' errors are stored.
+    """
+    prices = read_table(spark, root, "products", ["product_id", "unit_price"]).dropDuplicates(["product_id"])
+    known = lambda c: F.coalesce(c, F.lit("(none)")).alias(c)
+    rows = materialize(_silver(spark, root, extra=["channel"]).join(prices, "product_id").select(
+        "order_id", "order_date", "amount", F.col("amount").cast("double").alias("label"),
+        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in ESTIMATE_NUMERIC], *map(known, ESTIMATE_CATEGORICAL)))
+    split = materialize(ml.split_temporal(rows.filter("amount > 0"), ["order_date", "order_id"], 0.8))
+    train, holdout = split.filter("split = 'train'").cache(), split.filter("split = 'test'").drop("split")
+    out, scored = work_dir(spark, "order_amount_estimate"), {}
+    for kind in ("forest", "boosted"):
+        model = ml.train_tree_regressor(train, ESTIMATE_NUMERIC, ESTIMATE_CATEGORICAL, kind)
+        errors = ml.regression_metrics(model.transform(holdout)).select(F.lit(kind).alias("model"), "mae", "rmse", "r2").first()
+        scored[kind] = (model, errors)
+    train.unpersist()
+    write_parquet(spark.createDataFrame([errors for _, errors in scored.values()], "model string, mae double, rmse double, r2 double"), f"{out}/errors")
+    best = min(scored, key=lambda kind: (scored[kind][1]["mae"], kind))
+    scored[best][0].write().overwrite().save(model_path(spark, root, "order_amount"))
+    asked = holdout.withColumn("role", F.lit("holdout")).unionByName(
+        rows.filter("amount = 0").withColumns({"role": F.lit("missing"), "amount": F.lit(None).cast("decimal(18,2)")}))
+    return scored[best][0].transform(asked).select("order_id", "role", "amount", F.col("prediction").alias("predicted_amount"))
+
+
+CHURN_FEATURES = ["total_events", "page_views", "avg_time_spent", "total_revenue", "age", "salary", "web_visits", "email_opens"]
+
+
+def churn_model_training(spark: SparkSession, root: str, cut_off: str = "2025-05-01 00:00:00", days: int = 30) -> DataFrame:
+    """Learn which users stay away for ``days`` from the cut-off on, from what they did before it.
+
+    The model is saved under the name ``user_churn``, with steps that fill its inputs, so the event stream can
+    load it. Its test metrics are stored. Returns its predictions for the held-out users.
+    """
+    known, cut = F.col("user_id").isNotNull(), F.lit(cut_off).cast("timestamp")
+    last = latest_by(unique_events(spark, root, ["user_id", "event_ts", "age", "salary", "web_visits", "email_opens"],
+                                   known & (F.col("event_ts") < cut)).drop("ingest_ts"), ["user_id"], ["event_ts", "event_id"])
+    later = read_table(spark, root, "user_events", ["user_id", "event_ts"]).filter(
+        known & (F.col("event_ts") >= cut) & (F.col("event_ts") < cut + F.expr(f"INTERVAL {days} DAYS")))
+    back = later.select("user_id").distinct().withColumn("back", F.lit(1))
+    rows = materialize(user_features(spark, root, cut_off).join(last.drop("event_ts", "event_id"), "user_id").join(back, "user_id", "left")
+                       .select("user_id", *CHURN_FEATURES, (1 - F.coalesce("back", F.lit(0))).alias("churned")))
+    filled = ", ".join(f"coalesce(nanvl(double({c}), 0), 0) AS _{c}" for c in CHURN_FEATURES)
+    train, test = ml.split_by_hash(rows.withColumn("label", F.col("churned").cast("double")), "user_id", 20, 42)
+    fitted = Pipeline(stages=[
+        SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__"),
+        VectorAssembler(inputCols=[f"_{c}" for c in CHURN_FEATURES], outputCol="features"),
+        RandomForestClassifier(numTrees=100, maxDepth=5, seed=42)]).fit(train)
+    path = model_path(spark, root, "user_churn")
+    fitted.write().overwrite().save(path)
+    scored = PipelineModel.load(path).transform(test).withColumn("conversion_probability", vector_to_array("probability")[1])
+    scored = materialize(scored.withColumn("predicted_conversion", (F.col("conversion_probability") > 0.5).cast("int"))
+                         .select("user_id", "churned", "label", "conversion_probability", "predicted_conversion"))
+    write_parquet(ml.binary_metrics(scored).withColumn("auc", F.lit(ml.auc(scored))), f"{work_dir(spark, 'churn_model_training')}/metrics")
+    return scored.select("user_id", "churned", F.col("conversion_probability").alias("churn_probability"),
+                         F.col("predicted_conversion").alias("churn_prediction"))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from ..functions.parsing import clean_text, parse_order_time, to_cents
 from ..functions.rules import value_tier
-from ..operators import aggregates, lakehouse, windows
-from ..operators.cleaning import latest_by
+from ..operators import aggregates, lakehouse, publishing, windows
+from ..operators.cleaning import latest_by, update_where
 from ..session import materialize, work_dir
 from ..sources.tables import read_table, write_parquet
 
@@ -517,3 +517,29 @@ SELECT aggregate_id,
                          WHEN event_type = 'RefundIssued' THEN -amt END), 0) AS DECIMAL(18,2)) AS balance,
   count(*) AS event_count, max(occurred_at) AS last_occurred_at
 FROM a GROUP BY aggregate_id"""
+
+
+def ship_pending_orders(orders: DataFrame, stock: DataFrame, lake: str) -> DataFrame:
+    """Ship the pending orders and take their quantities out of stock, changing both tables together.
+
+    The first run takes ``orders`` (with an order_id, product_id, quantity and status) and ``stock`` (product_id
+    and units) as they are; later ones go on from what is published under ``lake``. Returns each
+    product's stock before and after, and what was shipped. Orders of unknown products are shipped
+    too. Quantities below 1 take nothing.
+    """
+    spark = orders.sparkSession
+    version = publishing.published_version(spark, lake)
+    if version:
+        orders, stock = (publishing.read_published(spark, lake, name, version) for name in ("orders", "stock"))
+    pending = F.coalesce(clean_text("status") == "pending", F.lit(False))
+    shipped = orders.filter(pending).groupBy("product_id").agg(
+        F.count("*").alias("shipped_orders"),
+        F.sum(F.greatest(F.coalesce("quantity", F.lit(0)), F.lit(0)).cast("bigint")).alias("shipped_quantity"))
+    report = materialize(stock.join(shipped, "product_id", "left").select(
+        "product_id", F.col("units").alias("stock_before"), F.coalesce("shipped_orders", F.lit(0)).alias("shipped_orders"),
+        F.coalesce("shipped_quantity", F.lit(0)).alias("shipped_quantity"),
+        (F.col("units") - F.coalesce("shipped_quantity", F.lit(0))).alias("stock_after")))
+    publishing.publish_together(spark, {
+        "orders": update_where(orders, pending, {"status": "shipped"}),
+        "stock": report.select("product_id", F.col("stock_after").alias("units"))}, lake, after=version)
+    return report

@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import project
 from ..operators import retrieval as rt
 from ..sources.tables import read_table
 
@@ -157,3 +158,23 @@ def document_structured_chunks(spark: SparkSession, root: str, max_chars: int =
     """Documents split on paragraph, line, sentence and word boundaries under a character
     budget, for retrieval units that follow the text's own structure."""
     return rt.chunk_structured(_docs(spark, root), "doc_id", "text", max_chars)
+
+
+EMBEDDING_PROJECTION_SQL = """WITH e AS (SELECT row_number() OVER () AS n, vec_id, label, CAST(embedding AS DOUBLE[]) AS v FROM embeddings),
+c AS (SELECT n, vec_id, label, unnest(range(1, len(v) + 1)) AS i, unnest(v) AS x FROM e),
+m AS (SELECT label, i, avg(x) AS w FROM c WHERE label IS NOT NULL GROUP BY 1, 2),
+p AS (SELECT n, m.label, sum(coalesce(x * w, 0)) AS y FROM c JOIN m USING (i) GROUP BY 1, 2)
+SELECT any_value(vec_id) AS vec_id, CASE WHEN any_value(v) IS NOT NULL THEN list(y ORDER BY p.label) END AS projection
+FROM e LEFT JOIN p USING (n) GROUP BY n"""
+
+
+def embedding_projection(spark: SparkSession, root: str, matrix: list[list[float]] | None = None) -> DataFrame:
+    """Every embedding times a small matrix, given as a list of columns; by default one column per
+    label, the mean of its embeddings, in the order of the labels."""
+    vectors = read_table(spark, root, "embeddings", ["vec_id", "label", "embedding"])
+    if matrix is None:
+        means = rt.class_centroids(vectors.filter(F.col("label").isNotNull()), "label", "embedding")
+        columns = means.agg(F.transform(F.sort_array(F.collect_list(F.struct("label", "centroid"))), lambda c: c["centroid"]).alias("_columns"))
+    else:
+        columns = spark.createDataFrame([(matrix,)], "_columns array<array<double>>")
+    return vectors.crossJoin(F.broadcast(columns)).select("vec_id", project("embedding", "_columns").alias("projection"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from ..session import use_utc
+from .exchange import read_exact, write_exact
 
 
 def table_path(root: str, name: str) -> str:
@@ -84,8 +85,13 @@ def write_parquet(df: DataFrame, path: str, partition_by: Iterable[str] | None =
 
 
 def convert_format(spark: SparkSession, src: str, dst: str, src_format: str = "csv",
-                   dst_format: str = "parquet", options: dict | None = None) -> str:
-    """Rewrite a dataset in another format (CSV, JSON or Parquet)."""
+                   dst_format: str = "parquet", options: dict | None = None, schema: StructType | None = None) -> str:
+    """Rewrite a dataset in another format (CSV, JSON or Parquet).
+
+    With a ``schema``, the source is one that ``exchange.write_exact`` wrote, and no value changes.
+    """
+    if schema is not None:
+        return write_exact(read_exact(spark, src, schema, src_format), dst, dst_format)
     df = load_table(spark, src, src_format, options)
     df.write.mode("overwrite").format(dst_format).save(dst)
     return dst

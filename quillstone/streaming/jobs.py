@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from ..functions.parsing import clean_text, parse_message_time, parse_order_time
 from ..functions.rules import LEAD_SCORE_STREAM, churn_risk_hundredths, lead_score_hundredths
+from ..sources.exchange import TIMES
 
 
 #: Files that one micro-batch takes at most, so that a long backlog is worked off in steps.
@@ -49,8 +50,11 @@ def kafka_options(servers: str, topic: str, max_offsets_per_trigger: int = 1000,
 
 
 def encode_messages(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
-    """Rows as Kafka-style messages: a string key and a JSON value."""
-    return df.select(F.col(key).cast("string").alias("key"), F.to_json(F.struct(*cols)).alias("value"))
+    """Rows as Kafka-style messages: a string key and a JSON value.
+
+    Times are ISO-8601 in UTC with microseconds. Null fields are left out.
+    """
+    return df.select(F.col(key).cast("string").alias("key"), F.to_json(F.struct(*cols), TIMES).alias("value"))
 
 
 def run_until_idle(writer, checkpoint: str) -> None:
@@ -263,10 +267,11 @@ def churn_scored(events: DataFrame, features: DataFrame, model: PipelineModel |
     """Events enriched with the user's stored features (stream-static left join; a user
     without features gets 0) and scored with the additive churn rules.
 
-    A saved model replaces the rules. It sees all event columns and both stored features.
+    A saved model replaces the rules. It sees all event columns and all stored features.
     """
+    more = [c for c in features.columns if c not in (*events.columns, "avg_time_spent", "total_purchases")]
     f = features.select("user_id", F.col("avg_time_spent").alias("_ats"),
-                        F.col("total_purchases").alias("_tp"))
+                        F.col("total_purchases").alias("_tp"), *(more if model is not None else []))
     missing = F.col("_tp").isNull()
     joined = events.join(f, "user_id", "left").withColumns({
         "avg_time_spent": F.when(missing, F.lit(0.0)).otherwise(F.col("_ats")),
@@ -307,6 +312,26 @@ def churn_scoring_stream(spark: SparkSession, source: str, schema: T.StructType,
     return f"{output}/all"
 
 
+def high_risk_messages_stream(spark: SparkSession, source: str, schema: T.StructType, features: DataFrame, output: str,
+                              checkpoint: str, threshold: float = 0.7, model_path: str | None = None,
+                              max_files: int | None = MAX_FILES) -> str:
+    """Publish events scored above ``threshold`` as messages for other systems, in files under ``output``.
+
+    The file sink logs which files belong to which micro-batch, and readers go by that log. So a
+    restart neither loses nor repeats a message. Redelivered events give repeated messages.
+    """
+    model = PipelineModel.load(model_path) if model_path else None
+    scored = churn_scored(read_stream(spark, source, schema, max_files_per_trigger=max_files), features, model)
+    messages = encode_messages(scored.filter(F.col("churn_risk") > threshold), "event_id", CHURN_COLUMNS)
+    run_until_idle(messages.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
+    return output
+
+
+def decode_messages(messages: DataFrame, fields: str) -> DataFrame:
+    """Key and value of published messages, and ``fields`` (a schema) read back from the value."""
+    return messages.select("key", "value", F.from_json("value", fields, TIMES).alias("_v")).select("key", "value", "_v.*")
+
+
 def churn_window_metrics_stream(spark: SparkSession, source: str, schema: T.StructType, features: DataFrame,
                                 output: str, checkpoint: str, size: str = "1 minute",
                                 delay: str = "1 minute",

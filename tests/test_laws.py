@@ -153,3 +153,38 @@ def test_changed_partition_rewrite_touches_only_changed_dates(spark, root):
     changed = report[report["rewritten"]]
     assert (changed["old_hash"].isna() | (changed["old_hash"] != changed["new_hash"])).all()
     assert len(unchanged) > 0
+
+
+def test_amount_estimates(spark, root):
+    from pyspark.ml import PipelineModel
+    rows = ml.order_amount_estimate(spark, root)
+    silver = orders.order_silver(spark, root).filter("product_id IS NOT NULL")
+    held = rows.filter("role = 'holdout'").toPandas()
+    known = silver.filter("amount > 0").join(spark.read.parquet(f"{root}/products.parquet").select("product_id"), "product_id", "left_semi").orderBy("order_date", "order_id").toPandas()
+    assert sorted(held["order_id"]) == sorted(known["order_id"][int(0.8 * len(known)):])
+    amount = held["amount"].astype(float)
+    assert 1 - ((held["predicted_amount"] - amount) ** 2).sum() / ((amount - amount.mean()) ** 2).sum() > 0.5
+    missing = rows.filter("role = 'missing'")
+    assert missing.filter("amount IS NOT NULL OR predicted_amount IS NULL").count() == 0 and missing.count() > 0
+    assert PipelineModel.load(ml.model_path(spark, root, "order_amount")).stages
+
+
+def test_churn_model_predicts_and_serves_the_stream(spark, root):
+    from pyspark.ml import PipelineModel
+    from quillstone.streaming import jobs
+    pred = ml.churn_model_training(spark, root).toPandas()
+    assert len(pred) >= 50 and pred["churn_probability"].between(0, 1).all()
+    assert ((pred["churn_probability"] > 0.5) == (pred["churn_prediction"] == 1)).all()
+    gone, stayed = (pred[pred["churned"] == label]["churn_probability"] for label in (1, 0))
+    assert sum((g > stayed).sum() + 0.5 * (g == stayed).sum() for g in gone) / (len(gone) * len(stayed)) > 0.6
+    model = PipelineModel.load(ml.model_path(spark, root, "user_churn"))
+    given = spark.read.parquet(f"{root}/user_events.parquet").limit(200)
+    scored = jobs.churn_scored(given, events.user_features(spark, root), model)
+    assert scored.columns == jobs.CHURN_COLUMNS and scored.filter("churn_risk BETWEEN 0 AND 1").count() == 200
+
+
+def test_projection_by_a_given_matrix(spark, tmp_path):
+    rows = [(1, 0, [1.0, 2.0]), (2, None, [2.0, None, 7.0]), (3, 0, None), (4, 1, [])]
+    spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>").write.parquet(str(tmp_path / "embeddings.parquet"))
+    got = {r["vec_id"]: r["projection"] for r in retrieval.embedding_projection(spark, str(tmp_path), [[1.0, 10.0, 100.0], [0.5]]).collect()}
+    assert got == {1: [21.0, 0.5], 2: [702.0, 1.0], 3: None, 4: [0.0, 0.0]}

@@ -118,20 +118,22 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, vec_id: str = "ve
     block, part = F.pmod(F.xxhash64("row"), F.lit(blocks)), F.pmod(F.xxhash64("row", F.lit(1)), F.lit(parts))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
     held = rows.select("row", "id", "x", block.alias("block"), every(parts).alias("part"))
-    asked = rows.filter("asks").select("row", "id", "x", every(blocks).alias("block"), part.alias("part"))
+    # Columns of its own: of columns that both sides share, Spark may drop the second side's.
+    asked = rows.filter("asks").select(F.col("row").alias("query"), F.col("id").alias("query_id"), F.col("x").alias("query_x"),
+                                       every(blocks).alias("block"), part.alias("part"))
 
     def search(held: pa.Table, asked: pa.Table) -> pa.Table:
         found = [np.empty((3, 0), np.int64)]
         if len(held) and len(asked):
-            width = max(int(pc.max(pc.list_value_length(t["x"])).as_py()) for t in (held, asked))
+            width = max(int(pc.max(pc.list_value_length(x)).as_py()) for x in (held["x"], asked["query_x"]))
             index = ImpactIndex(_matrix(held["x"], width))
             order = held["id"].fill_null(2 ** 63 - 1).to_numpy()
             place = {row: i for i, row in enumerate(held["row"].to_pylist())}
-            for i, (row, query) in enumerate(zip(asked["row"].to_pylist(), _matrix(asked["x"], width))):
+            for i, (row, query) in enumerate(zip(asked["query"].to_pylist(), _matrix(asked["query_x"], width))):
                 at, products = index.best(query, k, order, place.get(row, -1))
                 found.append(np.stack([np.full(len(at), i), at, products]))
         i, at, products = np.concatenate(found, axis=1)
-        return pa.table([asked["row"].take(pa.array(i)), asked["id"].take(pa.array(i)), held["id"].take(pa.array(at)), pa.array(products)],
+        return pa.table([asked["query"].take(pa.array(i)), asked["query_id"].take(pa.array(i)), held["id"].take(pa.array(at)), pa.array(products)],
                         ["query", "query_id", "vec_id", "score"])
 
     found = held.groupBy("block", "part").cogroup(asked.groupBy("block", "part")).applyInArrow(search, FOUND)

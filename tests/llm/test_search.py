@@ -159,6 +159,7 @@ def test_nearest_vectors_equal_all_products(spark, root, monkeypatch):
     monkeypatch.setattr(vectors, "VECTORS", 100)
     monkeypatch.setattr(vectors, "QUERIES", 3)
     assert rows_of(vectors.nearest(df, F.col("vec_id") % 100 == 0)) == expected
+    assert vectors.nearest(df, F.col("vec_id") % 100 == 0).count() == len(expected)
     assert vectors.nearest(df.limit(0), F.col("vec_id") % 100 == 0).count() == 0
 
 

@@ -166,6 +166,17 @@ def merge_schemas(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 # ---------------------------------------------------------------- incremental and layout
 
+LEDGER_BUCKETS = 64
+
+
+def read_ledger(spark: SparkSession, ledger: str, buckets: Sequence[int] | None = None) -> DataFrame | None:
+    """The rows of a ledger, or of some of its buckets; none if these hold no files yet."""
+    files = spark.read.parquet(ledger)
+    files = files if buckets is None else files.filter(F.col("_bucket").isin(list(buckets)))
+    paths = [row["path"] for row in files.collect()]
+    return spark.read.parquet(*paths) if paths else None
+
+
 def incremental_aggregate(spark: SparkSession, new_rows: DataFrame, touched: DataFrame,
                           state_path: str | None, ledger_path: str | None, out_root: str,
                           keys: Sequence[str], row_key: str, value: str, ts: str) -> tuple[str, str]:
@@ -175,9 +186,13 @@ def incremental_aggregate(spark: SparkSession, new_rows: DataFrame, touched: Dat
     row key seen in the new batch: their old ledger entries are withdrawn and only the
     key groups they touch are recomputed, so the state always equals one full aggregate
     of the latest rows, and refolding an empty batch changes nothing.
-    Returns the new (state, ledger) folders.
+
+    The ledger lies in hash buckets of the row key. A run writes the touched buckets into its own folder,
+    and a list of each bucket's folder, which may be one of an earlier run. Returns the new state
+    folder and the new list.
     """
     keys = list(keys)
+    bucket = F.pmod(F.xxhash64(row_key), F.lit(LEDGER_BUCKETS)).cast("int")
     new = new_rows.select(row_key, *keys, value, ts)
 
     def aggregate(rows: DataFrame) -> DataFrame:
@@ -186,20 +201,31 @@ def incremental_aggregate(spark: SparkSession, new_rows: DataFrame, touched: Dat
             F.sum(value).cast("decimal(18,2)").alias("total_spend"),
             F.max(ts).alias("last_order_time"))
 
-    if ledger_path is None:
-        ledger = new
+    changed = sorted(row[0] for row in touched.select(bucket).distinct().collect())
+    old = read_ledger(spark, ledger_path, changed) if ledger_path else None
+    rows = new if old is None else old.join(touched, row_key, "left_anti").unionByName(new)
+    write_parquet(rows.withColumn("_bucket", bucket).repartition("_bucket"), f"{out_root}/ledger", partition_by=["_bucket"])
+    # A bucket that lost all its rows has no folder.
+    written = {row[0] for row in spark.read.schema(rows.withColumn("_bucket", bucket).schema).parquet(f"{out_root}/ledger")
+               .select("_bucket").distinct().collect()}
+    files = spark.createDataFrame([(b, f"{out_root}/ledger/_bucket={b}") for b in sorted(written)], "_bucket int, path string")
+    if ledger_path:
+        files = files.unionByName(spark.read.parquet(ledger_path).filter(~F.col("_bucket").isin(changed)))
+    ledger_out = write_parquet(files.coalesce(1), f"{out_root}/ledger_files")
+
+    if state_path is None:
         state = aggregate(new)
     else:
-        old_ledger = spark.read.parquet(ledger_path)
         old_state = spark.read.parquet(state_path)
-        withdrawn = old_ledger.join(touched, row_key, "left_semi")
-        affected = withdrawn.select(*keys).unionByName(new.select(*keys)).distinct()
-        ledger = old_ledger.join(touched, row_key, "left_anti").unionByName(new)
-        recomputed = aggregate(ledger.join(affected, keys, "left_semi"))
-        state = old_state.join(affected, keys, "left_anti").unionByName(recomputed)
-    ledger_out = write_parquet(ledger, f"{out_root}/ledger")
-    state_out = write_parquet(state, f"{out_root}/state")
-    return state_out, ledger_out
+        affected = new.select(*keys)
+        if old is not None:
+            affected = affected.unionByName(old.join(touched, row_key, "left_semi").select(*keys))
+        affected = affected.distinct()
+        ledger = read_ledger(spark, ledger_out)
+        state = old_state.join(affected, keys, "left_anti")
+        if ledger is not None:
+            state = state.unionByName(aggregate(ledger.join(affected, keys, "left_semi")))
+    return write_parquet(state, f"{out_root}/state"), ledger_out
 
 
 def store_mark(rows: DataFrame, ts: str, path: str, previous: str | None = None) -> str:

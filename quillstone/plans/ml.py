@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler, Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.rules import cluster_label
 from ..operators import ml, windows
 from ..operators.cleaning import latest_by
+from ..operators.retrieval import vector_search
 from ..session import materialize, shared_root, work_dir
 from ..sources.tables import read_table, write_parquet
 from .events import unique_events, user_features
@@ -303,25 +305,25 @@ def _forecast(spark: SparkSession, series: DataFrame, last_day: str, steps: int,
     return result.withColumn("day", F.date_add(F.to_date(F.lit(last_day)), F.col("step")))
 
 
-def daily_revenue_forecast(spark: SparkSession, root: str, lags: int = LAGS, steps: int = 7) -> DataFrame:
+def daily_revenue_forecast(spark: SparkSession, root: str, lags: int = LAGS, steps: int = 7, backtest: str | None = None) -> DataFrame:
     """Next seven days of revenue per category from lagged daily values; multi-step
-    forecasts feed earlier forecasts back as lags. A backtest on the last seven days
-    against the overall-mean forecast is written beside the result."""
-    daily = _category_daily(_silver(spark, root)).select(
-        "category", "day", F.col("revenue").cast("double").alias("value")).cache()
+    forecasts feed earlier forecasts back as lags.
+
+    The last four weeks are also forecast, each from the days before it. The mean absolute error, and that
+    of repeating the last seven known values, go to ``backtest`` or beside the result.
+    """
+    daily = materialize(_category_daily(_silver(spark, root)).select("category", "day", F.col("revenue").cast("double").alias("value")))
     out = work_dir(spark, "daily_revenue_forecast")
-    cut = F.date_sub(F.to_date(F.lit(ACTIVITY_END)), steps)
-    history = daily.filter(F.col("day") <= cut)
-    back = _forecast(spark, history, str(spark.range(1).select(cut).first()[0]), steps, lags)
-    actual = daily.filter(F.col("day") > cut)
-    means = history.groupBy("category").agg(F.avg("value").alias("_mean"))
-    report = (back.join(actual, ["category", "day"]).join(means, "category")
-              .agg(F.avg(F.abs(F.col("forecast") - F.col("value"))).alias("model_mae"),
-                   F.avg(F.abs(F.col("_mean") - F.col("value"))).alias("mean_mae")))
-    write_parquet(report, f"{out}/backtest")
+    weeks = []
+    for week in range(4, 0, -1):
+        cut = str(date.fromisoformat(ACTIVITY_END) - timedelta(days=week * steps))
+        weeks.append(_forecast(spark, daily.filter(F.col("day") <= cut), cut, steps, lags))
+    before = daily.select("category", F.date_add("day", steps).alias("day"), F.col("value").alias("repeated"))
+    errors = reduce(DataFrame.unionByName, weeks).join(daily, ["category", "day"]).join(before, ["category", "day"]).agg(
+        F.avg(F.abs(F.col("forecast") - F.col("value"))).alias("model_mae"), F.avg(F.abs(F.col("repeated") - F.col("value"))).alias("repeated_mae"))
+    write_parquet(errors, backtest or f"{out}/backtest")
     result = _forecast(spark, daily, ACTIVITY_END, steps, lags)
     path = write_parquet(result.select("category", "day", F.col("step").cast("int"), "forecast"), f"{out}/forecast")
-    daily.unpersist()
     return spark.read.parquet(path)
 
 
@@ -390,12 +392,33 @@ def product_recommendations(spark: SparkSession, root: str, k: int = 20) -> Data
     return _recommend(spark, root, k)
 
 
-BLEND_WEIGHTS = {"collaborative": 0.4, "content": 0.2, "trending": 0.1}
+def _embedded_recommendations(silver: DataFrame, k: int, neighbours: int = 20, run: int = 500) -> DataFrame:
+    """Products near those a customer bought, by embeddings that a shallow network learns from purchase sequences.
+
+    A sequence is up to ``run`` purchases of a customer in a row, so that a very busy one has many.
+    """
+    placed = windows.position_within(silver.select("customer_id", "product_id", "order_date", "order_id"), ["customer_id"],
+                                     ["order_date", "order_id"], "_place")
+    bought = materialize(placed.select("customer_id", "_place", F.col("product_id").cast("string").alias("product")))
+    sequences = bought.groupBy("customer_id", F.floor(F.col("_place") / run)).agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("_place", "product"))), lambda x: x["product"]).alias("products"))
+    learned = Word2Vec(vectorSize=32, minCount=1, maxIter=5, seed=42, inputCol="products", outputCol="_v").fit(sequences).getVectors()
+    items = materialize(learned.select(F.col("word").cast("bigint").alias("product_id"), vector_to_array("vector").alias("v")))
+    near = vector_search(items, items.withColumnsRenamed({"product_id": "bought_id", "v": "w"}), neighbours, corpus_id="product_id",
+                         query_id="bought_id", vec="v", query_vec="w")
+    owned = silver.select("customer_id", "product_id").distinct()
+    scores = owned.withColumnRenamed("product_id", "bought_id").join(near, "bought_id").groupBy("customer_id", "product_id").agg(
+        F.sum("score").alias("_near"))
+    return ml.top_n_per_group(scores.join(owned, ["customer_id", "product_id"], "left_anti"), "customer_id",
+                              [F.desc("_near"), F.asc("product_id")], k)
+
+
+BLEND_WEIGHTS = {"collaborative": 0.4, "deep": 0.3, "content": 0.2, "trending": 0.1}
 
 
 def blended_recommendations(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
-    """Blend collaborative (ALS), content (the customer's favourite category) and trending
-    (last 30 days) lists by fixed weights; each product's score sums the weights of the
+    """Blend collaborative (ALS), deep (learned product embeddings), content (the customer's favourite
+    category) and trending (last 30 days) lists by fixed weights; each product's score sums the weights of the
     lists that hold it."""
     silver = _silver(spark, root)
     collab = _recommend(spark, root, k).select("customer_id", "product_id", F.lit("collaborative").alias("list"))
@@ -416,7 +439,8 @@ def blended_recommendations(spark: SparkSession, root: str, k: int = 50) -> Data
                 .join(bought, ["customer_id", "product_id"], "left_anti")
                 .select("customer_id", "product_id", F.lit("trending").alias("list")))
     weight = F.coalesce(*[F.when(F.col("list") == n, F.lit(w)) for n, w in BLEND_WEIGHTS.items()])
-    blended = (collab.unionByName(content).unionByName(trending)
+    deep = _embedded_recommendations(silver, k).select("customer_id", "product_id", F.lit("deep").alias("list"))
+    blended = (collab.unionByName(deep).unionByName(content).unionByName(trending)
                .groupBy("customer_id", "product_id")
                .agg(F.round(F.sum(weight), 6).alias("score"), F.sort_array(F.collect_set("list")).alias("lists")))
     return ml.top_n_per_group(blended, "customer_id", [F.desc("score"), F.asc("product_id")], k).select(

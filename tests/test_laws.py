@@ -188,3 +188,18 @@ def test_projection_by_a_given_matrix(spark, tmp_path):
     spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>").write.parquet(str(tmp_path / "embeddings.parquet"))
     got = {r["vec_id"]: r["projection"] for r in retrieval.embedding_projection(spark, str(tmp_path), [[1.0, 10.0, 100.0], [0.5]]).collect()}
     assert got == {1: [21.0, 0.5], 2: [702.0, 1.0], 3: None, 4: [0.0, 0.0]}
+
+
+def test_forecasts_beat_repeated_weeks(spark, root, tmp_path):
+    ml.daily_revenue_forecast(spark, root, backtest=str(tmp_path / "backtest"))
+    errors = spark.read.parquet(str(tmp_path / "backtest")).first()
+    assert 0 < errors["model_mae"] < errors["repeated_mae"]
+
+
+def test_blend_sums_the_weights_of_its_lists(spark, root):
+    rows = ml.blended_recommendations(spark, root, 20).toPandas()
+    assert {name for lists in rows["lists"] for name in lists} == set(ml.BLEND_WEIGHTS)
+    assert all(math.isclose(score, sum(ml.BLEND_WEIGHTS[name] for name in lists)) for score, lists in zip(rows["score"], rows["lists"]))
+    bought = orders.order_silver(spark, root).select("customer_id", "product_id").distinct().toPandas()
+    assert not set(zip(rows["customer_id"], rows["product_id"])) & set(zip(bought["customer_id"], bought["product_id"]))
+    assert (rows.sort_values(["customer_id", "rank"]).groupby("customer_id")["score"].diff().dropna() <= 0).all()

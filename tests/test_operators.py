@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import random
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -176,7 +177,7 @@ def test_vector_search_matches_brute_force(spark, metric):
     vecs[9] = vecs[8]                  # an exact tie, broken by the smaller id
     corpus = spark.createDataFrame([(i, vecs[i].tolist()) for i in range(60)], "vec_id long, embedding array<double>")
     queries = spark.createDataFrame([(i, vecs[i].tolist()) for i in (0, 3, 8, 5)], "query_id long, embedding array<double>")
-    got = retrieval.vector_search(corpus, queries, 3, metric, buckets=4, query_block=2).toPandas()
+    got = retrieval.vector_search(corpus, queries, 3, metric, bucket_rows=15, query_block=2).toPandas()
     for q in (0, 3, 8, 5):
         scores = []
         for i in range(60):
@@ -347,3 +348,27 @@ def test_row_index_follows_the_order(spark):
     rows = spark.range(1000).selectExpr("pmod(id * 7919, 1000) AS v")
     got = windows.with_row_index(rows, ["v"], "at", partitions=7).collect()
     assert len(got) == 1000 and all(r["v"] == r["at"] for r in got)
+
+
+def test_small_loads_leave_most_of_the_ledger_alone(spark, tmp_path):
+    schema = "order_id long, customer_id long, order_date date, amount decimal(18,2), order_time timestamp"
+    day = dt.date(2025, 3, 1)
+    rows = [(i, i % 9, day, Decimal(i), dt.datetime(2025, 3, 1, 0, i % 60)) for i in range(2000)]
+    first = spark.createDataFrame(rows, schema)
+    args = (["customer_id", "order_date"], "order_id", "amount", "order_time")
+    s1, l1 = lakehouse.incremental_aggregate(spark, first, first.select("order_id"), None, None, str(tmp_path / "a"), *args)
+    # One order moves to another customer, one loses its last row, one is new.
+    second = spark.createDataFrame([(5, 1, day, Decimal(7), rows[5][4]), (9999, 77, day, Decimal(1), rows[0][4])], schema)
+    touched = spark.createDataFrame([(5,), (6,), (9999,)], "order_id long")
+    s2, l2 = lakehouse.incremental_aggregate(spark, second, touched, s1, l1, str(tmp_path / "b"), *args)
+    before, after = ({r["_bucket"]: r["path"] for r in spark.read.parquet(path).collect()} for path in (l1, l2))
+    assert sum(before[b] != after.get(b) for b in before) <= 3
+    kept = [r for r in rows if r[0] not in (5, 6)] + [tuple(r) for r in second.collect()]
+    want = {c: (len(own := [r for r in kept if r[1] == c]), sum(r[3] for r in own), max(r[4] for r in own)) for c in {r[1] for r in kept}}
+    assert {r["customer_id"]: (r["order_count"], r["total_spend"], r["last_order_time"]) for r in spark.read.parquet(s2).collect()} == want
+
+
+def test_squared_distances(spark):
+    df = spark.createDataFrame([(1, [0.0, 0.0]), (2, [3.0, 4.0]), (3, [1.0, 0.0])], "vec_id long, embedding array<double>")
+    found = retrieval.vector_search(df, df.withColumnsRenamed({"vec_id": "query_id", "embedding": "q"}), 2, "l2", query_vec="q", bucket_rows=1)
+    assert {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in found.filter("query_id = 1").collect()} == {(1, 1): (3, 1.0), (1, 2): (2, 25.0)}

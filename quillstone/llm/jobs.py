@@ -53,7 +53,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """Where every document lies in sequences of 4096 tokens, with checksums of the token ids."""
     definition = tokenizer_file("word_bpe_49k.json", tokenizers).decode()
-    packed = packing.pack(packing.cut(_documents(spark, root), definition, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+    packed = packing.pack(packing.cut(_documents(spark, root), definition, SEQUENCE_TOKENS, special=True), SEQUENCE_TOKENS)
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
@@ -62,7 +62,9 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     measured = materialize(_documents(spark, root).select(
         "doc_id", quality.text_measures(F.col("text")).alias("measures")))
     value = quality.quality_of("measures", quality.posteriors(measured, "measures"))
-    return measured.select("doc_id", "measures.*", value.alias("quality"), (value >= 0.5).alias("kept"))
+    rows = measured.select("doc_id", "measures.*", value.alias("quality"), (value >= 0.5).alias("kept"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return rows.select(*first, *(name for name in rows.columns if name not in first))
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:

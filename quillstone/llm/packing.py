@@ -36,14 +36,15 @@ class WordTokenizer:
     """Ids of whole texts from a byte-level tokenizer that splits at white space.
 
     Such a tokenizer lower-cases texts and separates letters from other signs. So each distinct
-    word is encoded once, and words of letters go straight to the merge model.
+    word is encoded once, and words of letters go straight to the merge model. Strings of special
+    tokens inside texts are plain text, or those tokens if ``special`` is set.
     """
 
     PROBE = "Übung ΑΒΓ, été. it's naïve?! x1"
 
-    def __init__(self, definition: str, end_id: int):
+    def __init__(self, definition: str, end_id: int, special: bool = False):
         self.library = Tokenizer.from_str(definition)
-        self.library.encode_special_tokens = True
+        self.library.encode_special_tokens = not special
         self.model = self.library.model
         self.byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
         self.end = np.array([end_id], "<u4").tobytes()
@@ -72,11 +73,11 @@ class WordTokenizer:
         return b"".join([*map(self.known.__getitem__, text.split()), self.end])
 
 
-def token_ids(definition: str, text: Column, end_id: int = 1) -> Column:
+def token_ids(definition: str, text: Column, end_id: int = 1, special: bool = False) -> Column:
     """Packed ids of a text column. ``definition`` is the content of a tokenizer's .json file."""
     @F.arrow_udf(T.BinaryType())
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = WordTokenizer(definition, end_id)
+        tokenizer = WordTokenizer(definition, end_id, special)
         try:
             for texts in batches:
                 yield pa.array((tokenizer.encode(t.as_py() or b"") for t in texts.cast(pa.binary())), pa.binary())
@@ -87,13 +88,13 @@ def token_ids(definition: str, text: Column, end_id: int = 1) -> Column:
 
 
 def cut(docs: DataFrame, definition: str, capacity: int, doc_id: str = "doc_id", text: str = "text",
-        end_id: int = 1) -> DataFrame:
+        end_id: int = 1, special: bool = False) -> DataFrame:
     """Tokenise documents; those longer than ``capacity`` become pieces of that length and a rest.
 
     Null text counts as empty and gives one piece, the end id. Columns: doc_id, piece, start,
-    length and ids (little-endian unsigned 32-bit integers).
+    length and ids (little-endian unsigned 32-bit integers). ``special`` is as for WordTokenizer.
     """
-    ids = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), token_ids(definition, text_of(text), end_id).alias("ids"))
+    ids = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), token_ids(definition, text_of(text), end_id, special).alias("ids"))
     size = (F.length("ids") / 4).cast("long")
     pieces = ids.withColumn("piece", F.explode(F.sequence(F.lit(0), ((size - 1) / capacity).cast("int"))))
     start = F.col("piece").cast("long") * capacity
@@ -166,7 +167,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     pieces = materialize(pieces.withColumn("item", F.monotonically_increasing_id()))
     rounds = [_packed(pieces, capacity, 0)]
-    slack, before, tasks = capacity // 100, None, pieces.rdd.getNumPartitions()
+    slack, before = capacity // 100, None
+    tasks = max(pieces.rdd.getNumPartitions(), -(-pieces.count() // ITEMS))
     while tasks > 1:
         bins = rounds[-1].filter((F.col("shift") == 0) & (F.col("used") < capacity - slack))
         count = bins.count()

@@ -65,15 +65,17 @@ def test_search_finds_the_nearest_examples():
     random = np.random.default_rng(3)
     names = [b"%c%c" % (a, b) for a in b"abcdef" for b in b"abcdef"]
     examples = [Counter(random.choice(names, 6).tolist()) for _ in range(400)]
-    index = toxicity.Index({n: float(random.uniform(0.1, 3)) for n in names}, examples, np.zeros(400, int), list(range(400)))
+    index = toxicity.Index({n: float(random.uniform(0.1, 9)) for n in names}, examples, np.zeros(400, int), list(range(400)))
     table = np.zeros((400, len(names)))
     for row, counts in zip(table, examples):
         found, weights = index.vector(counts)
         row[found] = weights
-    for asked in examples[:50]:
+    near = index.nearest(examples[:50], 7)
+    assert 0 < index.scored < 50 * len(index.blocks)  # some blocks were skipped
+    for asked, (_, scores) in zip(examples, near):
         found, weights = index.vector(asked)
         exact = table[:, found] @ weights
-        assert np.allclose(index.nearest(asked, 7)[1], np.sort(exact)[::-1][:7])
+        assert np.allclose(scores, np.sort(exact)[::-1][:7], atol=1e-5)
 
 
 def test_toxicity_of_held_out_documents(spark, root):

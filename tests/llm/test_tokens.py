@@ -23,11 +23,13 @@ def texts(spark, root):
 
 def test_words_are_encoded_like_whole_texts(texts):
     definition = jobs.tokenizer_file("word_bpe_49k.json").decode()
-    library, own = Tokenizer.from_str(definition), packing.WordTokenizer(definition, 1)
-    library.encode_special_tokens = True
-    for text in texts:
-        ids = [*library.encode(text, add_special_tokens=False).ids, 1]
-        assert np.frombuffer(own.encode(text.encode()), "<u4").tolist() == ids
+    for special in (False, True):
+        library, own = Tokenizer.from_str(definition), packing.WordTokenizer(definition, 1, special)
+        library.encode_special_tokens = not special
+        for text in [*texts, "a<|endoftext|>b, <|endoftext|>."]:
+            ids = [*library.encode(text, add_special_tokens=False).ids, 1]
+            assert np.frombuffer(own.encode(text.encode()), "<u4").tolist() == ids
+            assert "<|endoftext|>" not in text or (49407 in ids) == special
 
 
 def test_pieces_equal_the_library(texts):
@@ -64,6 +66,12 @@ def test_packing_fills_sequences_without_gaps(spark):
     assert len(sequences) <= 1.03 * sum(lengths) / 100 + 1
 
 
+def test_batches_of_one_task_are_merged(spark, monkeypatch):
+    monkeypatch.setattr(packing, "ITEMS", 40)
+    items = spark.range(900).selectExpr("id AS doc_id", "30 + id % 7 AS length").coalesce(1)
+    assert packing.pack(items, 1000).select("sequence_id").distinct().count() <= 31
+
+
 def test_long_documents_are_cut(spark, odd_docs, no_docs):
     definition = jobs.tokenizer_file("word_bpe_49k.json").decode()
     found = packing.pack(packing.cut(odd_docs, definition, 4096), 4096)

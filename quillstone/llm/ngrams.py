@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.windows import with_row_index
-from ..session import materialize
+from ..session import materialize, release_shuffles
 from .graph import components
 
 GROUPS = 256
@@ -249,22 +249,25 @@ def link_documents(docs: DataFrame, join: Join = Join(), doc_id: str = "doc_id",
         number.alias("row"), F.col(f"`{doc_id}`").alias("id"), F.xxhash64(text).alias("check"),
         signature(text, join).alias("s")).select("row", "id", "check", "s.*"))
     docs = docs.select(F.col(f"`{doc_id}`").alias("id"), text.alias("text"), F.xxhash64(text).alias("check"))
-    firsts = signed.groupBy("set_id").agg(F.min("row").alias("node"))
+    # Stored, so that the joins below aren't bound to the aggregates' partitions and can split a hot set or cell.
+    firsts = materialize(signed.groupBy("set_id").agg(F.min("row").alias("node")))
     owners = materialize(signed.select("row", "id", "check", "size", "set_id").join(firsts, "set_id").drop("set_id"))
-    nodes = signed.join(owners.filter((F.col("row") == F.col("node")) & (F.col("size") > 0)).select("row"), "row", "left_semi")
-    nodes = materialize(nodes.select(F.col("row").alias("node"), "size", "point", "cells"))
+    nodes = signed.select(F.col("row").alias("node"), "size", "point")
 
-    named = nodes.select("node", F.explode("cells").alias("cell"))
-    # Stored, so that the join below isn't bound to the aggregate's partitions and can split a hot cell.
+    copies = owners.filter("row != node").select("row")
+    named = signed.select("row", "cells").join(copies, "row", "left_anti").select(F.col("row").alias("node"), F.explode("cells").alias("cell"))
     shared = materialize(named.groupBy("cell").agg(F.min("node").alias("first"), F.max("node").alias("last"))
                          .filter("first < last"))
+    release_shuffles(docs.sparkSession)
     members = materialize(named.join(shared, "cell").select("cell", "node", "first"))
+    release_shuffles(docs.sparkSession)
     pairs = (members.filter("node > first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
              .join(nodes.select(F.col("node").alias("a"), F.col("size").alias("n"), F.col("point").alias("p")), "a")
              .join(nodes.select(F.col("node").alias("b"), F.col("size").alias("m"), F.col("point").alias("q")), "b"))
     most = F.aggregate(F.zip_with("p", "q", lambda a, b: F.least(a, b)), F.lit(0), lambda total, x: total + x)
     allowed = (100 + join.percent) * most >= join.percent * (F.col("n") + F.col("m"))
     pairs = materialize(pairs.filter(allowed).select("a", "b"))
+    release_shuffles(docs.sparkSession)
     links = materialize(_verified(pairs, _sets(docs, owners, pairs, join), join))
     labels = components(links)
 
@@ -278,6 +281,7 @@ def link_documents(docs: DataFrame, join: Join = Join(), doc_id: str = "doc_id",
         groups = groups.unionByName(_in_blocks(large))
     points = groups.join(nodes.select("node", "point"), "node").select("cell", "node", "label", "side", "point")
     more = materialize(_search(points, join).join(pairs, ["a", "b"], "left_anti"))
+    release_shuffles(docs.sparkSession)
     if not more.isEmpty():
         found = materialize(_verified(more, _sets(docs, owners, more, join), join))
         if not found.isEmpty():
@@ -286,7 +290,8 @@ def link_documents(docs: DataFrame, join: Join = Join(), doc_id: str = "doc_id",
     whole = owners.join(labels, "node", "left").select(
         "row", "id", "size", F.when(F.col("size") > 0, F.coalesce("label", "node")).otherwise(F.col("row")).alias("label"))
     least = materialize(whole.groupBy("label").agg(
-        F.min("id").alias("component_id"), F.coalesce(F.min_by("row", "id"), F.min("row")).alias("keep_row")))
+        F.min("id").alias("component_id"), F.coalesce(
+            F.min_by("row", F.when(F.col("id").isNotNull(), F.struct("id", "row"))), F.min("row")).alias("keep_row")))
     return whole.join(least, "label").select(
         "row", F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), "component_id",
         (F.col("row") == F.col("keep_row")).alias("kept"))

@@ -77,12 +77,3 @@ def materialize(df: DataFrame) -> DataFrame:
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished steps.
-
-    It does so once the JVM has collected the plans that made them, which may be long after. Worth a call
-    between the large steps of a job, whose shuffles would otherwise all stay on the executors' disks.
-    """
-    spark._jvm.System.gc()

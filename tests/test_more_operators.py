@@ -136,3 +136,19 @@ def test_structured_chunks_are_ordered_pieces_within_budget(spark):
 def test_structured_chunk_plan_runs(spark):
     out = retrieval_plans.document_structured_chunks(spark, data_root("sf0.01"))
     assert out.count() > 0 and math.isfinite(out.agg(F.max("n_chars")).first()[0])
+
+
+def test_best_provider_in_a_crowd(spark):
+    """Equal to scoring all pairs, from a small part of them."""
+    from quillstone.operators import analytics
+    from quillstone.operators.joins import join_radius
+    place = ["4.5 + rand(%d) / 8 AS lat", "-74.3 + rand(%d) / 8 AS lon"]
+    requests = spark.range(2000).selectExpr("id AS r", *(p % k for k, p in enumerate(place))).localCheckpoint()
+    providers = spark.range(3000).selectExpr("id AS s", *(p % (k + 5) for k, p in enumerate(place)), "3 + id % 21 / 10 AS rating",
+                                             "double(60 + id % 41) AS acceptance").localCheckpoint()
+    pairs = join_radius(requests, providers, 5.0, "s")
+    best = pairs.selectExpr("r", "s", "0.5 * greatest(0.0, 1 - distance_km / 10) + 0.3 * rating / 5 + 0.2 * acceptance / 100 AS score")
+    expected = best.groupBy("r").agg(F.max_by("s", F.struct("score", -F.col("s"))).alias("s"))
+    found = analytics.match_nearest(requests, providers, 5.0, "r", "s").select("r", "s")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
+    assert analytics.match_candidates(requests, providers, 5.0, "s").count() < pairs.count() / 10

@@ -3,12 +3,15 @@
 import hashlib
 import re
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from quillstone.llm import exact, graph, lines, ngrams
 from quillstone.llm.columns import keep_one
+from quillstone.session import materialize, settle, shared_root
 
 
 def documents(spark, root):
@@ -138,3 +141,39 @@ def test_one_row_of_each_group_stays(odd_docs, no_docs):
         assert "other words under a repeated id" in texts
         assert keep_one(no_docs, groups).count() == 0
     assert lines.repeated_lines(odd_docs).count() and not lines.repeated_lines(no_docs).count()
+
+
+def test_shared_cells_name_each_member_once(spark):
+    # Cells made up for the test: 7 is shared by three nodes, one of which names it twice; 9 has one member.
+    names = {0: [7], 5: [7, 7, 9], 2**40: [7, 2**47], 3: [2**47], 4: []}
+    rows = [(node, b"".join(n.to_bytes(ngrams.NAME, "little") for n in found)) for node, found in names.items()]
+    nodes = spark.createDataFrame(rows, "node long, cells binary").repartition(3)
+    assert sorted(map(tuple, ngrams.shared_cells(nodes).collect())) == [
+        (7, 0, 0), (7, 5, 0), (7, 2**40, 0), (2**47, 3, 3), (2**47, 2**40, 3)]
+
+
+def test_finished_steps_leave_only_their_result(spark):
+    def files():
+        manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {p for d in manager.localDirs() for p in Path(d.getPath()).rglob("shuffle_*")}
+
+    folder = Path(shared_root(spark).removeprefix("file:"))
+    shuffles, steps = files(), set(folder.glob("step-*"))
+
+    def build():
+        step = materialize(spark.range(1000).repartition(5).groupBy((F.col("id") % 7).alias("k")).count())
+        return [step.filter("k < 3")]
+
+    result, = settle(build)
+    assert not files() - shuffles
+    assert len(set(folder.glob("step-*")) - steps) == 1
+    assert result.count() == 3
+
+
+def test_points_are_read_as_written():
+    counts = np.zeros((4, ngrams.GROUPS), np.int64)
+    counts[1] = np.arange(ngrams.GROUPS) % 16
+    counts[2, 7], counts[3, 200] = 300, 70_000
+    written = [ngrams.written_point(c) for c in counts]
+    assert [len(w) for w in written] == [128, 128, 384, 640]
+    assert (ngrams.read_points(pa.array(written)) == counts).all()

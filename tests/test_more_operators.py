@@ -152,3 +152,29 @@ def test_best_provider_in_a_crowd(spark):
     found = analytics.match_nearest(requests, providers, 5.0, "r", "s").select("r", "s")
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
     assert analytics.match_candidates(requests, providers, 5.0, "s").count() < pairs.count() / 10
+
+
+def test_cross_validation_fits_once_for_all_iteration_counts(spark, monkeypatch):
+    n = F.col("id")
+    rows = spark.range(400).select((n % 37).cast("double").alias("age"), F.when(n % 3 == 0, "web").otherwise("mail").alias("source"),
+                                   (n * n % 11 > n % 37 / 4).cast("double").alias("label"), (n % 2).cast("int").alias("fold")).cache()
+    boosted, fitted = ml.GBTClassifier, []
+
+    class Counted(boosted):
+        def fit(self, dataset, params=None):
+            fitted.append(self.getMaxIter())
+            return super().fit(dataset, params)
+
+    monkeypatch.setattr(ml, "GBTClassifier", Counted)
+    found = ml.cross_validate_gbt(rows, ["age"], ["source"], "fold", 2, {"max_depth": [2], "max_iter": [1, 4]})
+    assert fitted == [4, 4]
+    prepared = ml.Pipeline(stages=ml.lead_feature_stages(["age"], ["source"])).fit(rows).transform(rows)
+    for point in found:
+        alone = [ml.auc(ml.with_probability(boosted(maxDepth=2, maxIter=point["max_iter"], seed=42).fit(
+            prepared.filter(F.col("fold") != k)).transform(prepared.filter(F.col("fold") == k)))) for k in range(2)]
+        assert math.isclose(point["mean_auc"], sum(alone) / 2, rel_tol=1e-9)
+    rows.unpersist()
+
+
+def test_small_tables_train_in_few_partitions():
+    assert [ml.training_partitions(rows, 12) for rows in (0, 100_000, 1_000_000, 10_000_000)] == [1, 4, 12, 40]

@@ -22,6 +22,20 @@ def test_word_count_resumes_after_restart(spark, tmp_path):
     assert got == {"spark": 2, "streams": 1, "words\tand": 1, "words": 2, "again": 1}
 
 
+def test_state_has_no_more_partitions_than_cores(spark, tmp_path):
+    src, ckpt = str(tmp_path / "in"), str(tmp_path / "ckpt")
+    _land(spark, src, [(1, "a b a")])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        jobs.word_count_stream(spark, src, spark.read.parquet(src).schema, str(tmp_path / "out"), ckpt)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    kept = spark.read.format("state-metadata").load(ckpt).first()["numPartitions"]
+    assert kept == spark.sparkContext.defaultParallelism < 40
+
+
 def test_incremental_load_appends_each_file_once(spark, tmp_path):
     src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     schema = ("order_id long, order_ts string, customer_id long, product_id long, category string, quantity int, "

@@ -58,3 +58,21 @@ def test_windows_never_sort_a_hot_key_alone(spark, job):
         cols = [c.split("#")[0].strip() for c in partition.split(",") if c.strip()]
         if cols == [key]:
             assert order.strip().split("#")[0] in ("_chunk", "_b", "_blk", "_part", "_day"), (partition, order)
+
+
+def test_product_embeddings_are_learned_in_several_tasks(spark, monkeypatch):
+    from quillstone.plans import ml
+    monkeypatch.setattr(ml, "PURCHASES_PER_TASK", 100)
+    silver = spark.range(400).selectExpr("id AS order_id", "id % 40 AS customer_id", "(id * 7 + id DIV 40) % 20 AS product_id",
+                                         "DATE'2025-03-01' AS order_date")
+    context = spark.sparkContext
+    context.setJobGroup("embeddings", "product embeddings")
+    try:
+        found = ml._embedded_recommendations(silver, 5).select("customer_id", "product_id").collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("embeddings") for s in tracker.getJobInfo(job).stageIds]
+    assert max(s.numTasks for s in stages if s and s.name.startswith("mapPartitions at Word2Vec")) == 4
+    bought = {tuple(r) for r in silver.select("customer_id", "product_id").collect()}
+    assert found and not bought & {tuple(r) for r in found}
